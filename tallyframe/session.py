@@ -2,12 +2,14 @@
 
 Jobs that must cut lineage or stage intermediate tables write under the
 folder the cluster names in ``spark.checkpoint.dir``; that folder is shared
-by every executor, so a lost executor never loses the data. Nothing here
-falls back to a machine-local temporary folder.
+by every executor, so a lost executor never loses the data. On a cluster an
+unset folder is an error. Only a ``local`` master, where the one machine is
+the whole cluster, gets a fresh temporary folder when none is configured.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         found = spark.conf.get("spark.checkpoint.dir", None)
         if found:
             spark.sparkContext.setCheckpointDir(found)
+    if not found and spark.sparkContext.master.startswith("local"):
+        found = tempfile.mkdtemp(prefix="tallyframe-checkpoints-")
+        spark.sparkContext.setCheckpointDir(found)
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for "
