@@ -10,12 +10,14 @@ versions, so the digits come from numpy's shortest float32 repr instead.
 
 from __future__ import annotations
 
-import sys
+import functools
 import math
+import sys
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Ship this module's code with the UDFs, so executors need not install the package.
@@ -49,7 +51,15 @@ def java_float_text(value: float | None) -> str:
     return f"{sign}{digits[0]}.{frac}E{exp}"
 
 
-@F.pandas_udf("string")
-def java_float_string(values: pd.Series) -> pd.Series:
-    """Vectorised :func:`java_float_text` over a double column (NULL gives NaN)."""
+def _render_series(values: pd.Series) -> pd.Series:
     return pd.Series([java_float_text(None if pd.isna(v) else float(v)) for v in values], dtype=object)
+
+
+@functools.cache
+def _render_udf():
+    return F.pandas_udf(_render_series, "string")
+
+
+def java_float_string(value: Column) -> Column:
+    """Vectorised :func:`java_float_text` over a double column (NULL gives NaN)."""
+    return _render_udf()(value)

@@ -14,6 +14,7 @@ so the Python work grows with the vocabulary, not with the text.
 
 from __future__ import annotations
 
+import functools
 import sys
 import unicodedata
 
@@ -45,7 +46,15 @@ def normalize_word_value(token: str | None) -> str | None:
     return word or None
 
 
-@F.pandas_udf("string")
-def normalize_word(tokens_: pd.Series) -> pd.Series:
-    """Vectorised :func:`normalize_word_value`; NULL when nothing is left."""
+def _normalize_series(tokens_: pd.Series) -> pd.Series:
     return tokens_.map(normalize_word_value)
+
+
+@functools.cache
+def _normalize_udf():
+    return F.pandas_udf(_normalize_series, "string")
+
+
+def normalize_word(token: Column) -> Column:
+    """Vectorised :func:`normalize_word_value` (a pandas UDF); NULL when nothing is left."""
+    return _normalize_udf()(token)
