@@ -60,7 +60,9 @@ def split_csv(line: Column) -> Column:
     character, a stray quote included, is kept as it is.
     """
     raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD_PATTERN), 1)
-    return F.transform(raw, _unquote)
+    quoted = F.transform(raw, _unquote)
+    # Most lines hold no double quote at all: a plain split gives the same fields faster.
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(quoted)
 
 
 def _unquote(field: Column) -> Column:

@@ -82,17 +82,26 @@ def rank_within(
     return out.drop(*drop)
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, median_name: str, count_name: str) -> DataFrame:
+def exact_median(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    median_name: str,
+    count_name: str,
+    extra: Sequence[Column] = (),
+) -> DataFrame:
     """Exact median of ``value`` per key (mean of the two middle values for an even count).
 
-    NULL values must be removed by the caller.
+    ``extra`` aggregates (for example a mean or a deviation of ``value``)
+    are computed in the same pass over the ranked rows. NULL values must be
+    removed by the caller.
     """
     ranked = rank_within(df.select(*keys, value), keys, [value])
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
-    middle = ranked.where((F.col("_rank") == lo) | (F.col("_rank") == hi))
-    return middle.groupBy(*keys).agg(
-        F.first("_n").cast("long").alias(count_name), F.avg(value).cast("double").alias(median_name)
+    middle = F.when((F.col("_rank") == lo) | (F.col("_rank") == hi), F.col(value))
+    return ranked.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias(count_name), F.avg(middle).cast("double").alias(median_name), *extra
     )
 
 
