@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.words import normalize_word, tokens
 from tallyframe.operators.heavy_hitters import heavy_hitters
+from tallyframe.session import freeze
 from tallyframe.sinks.reports import text, write_report
 from tallyframe.sources.tables import read_table
 
@@ -106,7 +107,7 @@ def word_bigrams(reports: DataFrame) -> DataFrame:
 
 def tfidf_keywords_per_report(reports: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` words with the highest TF-IDF score in each report."""
-    words = report_words(reports)
+    words = freeze(report_words(reports))
     per_report = Window.partitionBy("report_id")
     words = words.withColumn("m", F.sum("occurrences").over(per_report))
     df = words.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
@@ -136,15 +137,17 @@ def near_duplicate_reports(reports: DataFrame, threshold: float = 0.9, min_words
     Exact all-pairs similarity join with prefix filtering: words are ordered
     globally from rarest to commonest, and two sets can only reach the
     threshold if their short prefixes (``|S| - ceil(t|S|) + 1`` rarest words)
-    share a word. Candidates come from joining prefixes on the word (rare
-    words make small groups), pruned by the size bound, then verified by an
-    exact intersection count. No pair is missed and all pairs of a large
-    group are never formed unless they are in the output.
+    share a word. Candidates come from joining prefixes on the word, pruned
+    by the size bound, then verified by an exact intersection count. No pair
+    is missed. Prefixes hold each report's rarest words, so the join groups
+    are small unless many reports consist almost only of common words; the
+    candidate count is then the limit of this method.
     """
     num, den = _fraction(threshold)
-    sets = report_words(reports).select("report_id", "word")
-    sizes = sets.groupBy("report_id").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_words)
-    sets = sets.join(sizes, "report_id")
+    words = report_words(reports).select("report_id", "word")
+    sizes = words.groupBy("report_id").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_words)
+    # The word sets feed four branches below; materialise them once.
+    sets = freeze(words.join(sizes, "report_id"))
     doc_freq = sets.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     ordered = sets.join(doc_freq, "word")
     w = Window.partitionBy("report_id").orderBy("df", "word")
