@@ -45,9 +45,18 @@ def normalize_column(df: DataFrame, token: str = "word") -> DataFrame:
     return joined.where(F.col("_normal").isNotNull()).drop(token, "_token").withColumnRenamed("_normal", token)
 
 
+def word_count(df: DataFrame, text: str) -> DataFrame:
+    """Occurrences of every distinct token (exact bytes) of a text column.
+
+    Tokenising and the partial count run in one stage before the shuffle.
+    """
+    rows = df.where(F.col(text).isNotNull()).select(F.explode(tokens(F.col(text))).alias("word"))
+    return rows.groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
+
+
 def word_frequencies(reports: DataFrame) -> DataFrame:
     """Occurrences of every distinct token (exact bytes) over all summaries."""
-    return token_rows(reports).groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
+    return word_count(reports, "summary")
 
 
 def word_report_lines(freqs: DataFrame) -> DataFrame:
