@@ -70,6 +70,18 @@ def _unquote(field: Column) -> Column:
     return F.when(field.rlike(QUOTED_FIELD_PATTERN), F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
+def project_fields(lines, fields: dict[str, tuple[int, DataType | str]], line: str = "line", sep: str = ","):
+    """Typed columns from fields of a delimited line, by 1-based position.
+
+    ``fields`` maps an output name to ``(position, type)``; other fields are
+    ignored. A missing field or a value that does not convert is NULL.
+    """
+    parts = split_literal(F.col(line), sep)
+    return lines.select(
+        "*", *[F.try_element_at(parts, F.lit(pos)).try_cast(dtype).alias(name) for name, (pos, dtype) in fields.items()]
+    )
+
+
 def field(parts: Column, position: int) -> Column:
     """The 1-based field ``position`` of an array, NULL when the line is shorter."""
     return F.try_element_at(parts, F.lit(position))

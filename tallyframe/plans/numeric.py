@@ -32,29 +32,35 @@ def _finite(value):
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
-def column_min_max(lines: DataFrame, precision: str = "double") -> DataFrame:
+def column_min_max(lines: DataFrame, precision: str = "double", legacy_seeds: bool = False) -> DataFrame:
     """Least and greatest value per column index; NaN ignored, infinities count.
 
     ``precision="float"`` rounds each field's text straight to the nearest
     32-bit float first, as the single-precision variant of the job does.
+    ``legacy_seeds`` reproduces the original jobs, whose maximum started at 0
+    and minimum at 2^31 - 1 (2^31 once rounded to float).
     """
     cells = numeric_cells(lines)
     if precision == "float":
         value = F.col("value_text").cast("float")
     else:
         value = F.col("value")
-    return cells.groupBy("column_index").agg(
+    out = cells.groupBy("column_index").agg(
         F.min(nan_to_null(value)).alias("min_value"), F.max(nan_to_null(value)).alias("max_value")
     )
+    if legacy_seeds:
+        kind = "float" if precision == "float" else "double"
+        out = out.select(
+            "column_index",
+            F.least(F.col("min_value"), F.lit(LEGACY_MIN_SEED).cast(kind)).alias("min_value"),
+            F.greatest(F.col("max_value"), F.lit(LEGACY_MAX_SEED).cast(kind)).alias("max_value"),
+        )
+    return out
 
 
 def column_min_max_legacy(lines: DataFrame) -> DataFrame:
     """Per-column extremes with the legacy seeds applied (max from 0, min from 2^31 - 1)."""
-    return column_min_max(lines).select(
-        "column_index",
-        F.least(F.col("min_value"), F.lit(LEGACY_MIN_SEED)).alias("min_value"),
-        F.greatest(F.col("max_value"), F.lit(LEGACY_MAX_SEED)).alias("max_value"),
-    )
+    return column_min_max(lines, legacy_seeds=True)
 
 
 def column_extremes_long(extremes: DataFrame) -> DataFrame:
