@@ -80,6 +80,11 @@ def mean_unit_price_by_country(loaded: DataFrame) -> DataFrame:
     return loaded.groupBy("country").agg(F.avg(F.when(usable, unit)).alias("avg_price"))
 
 
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Quarantined lines per landed file and reason, to spot broken deliveries."""
+    return quarantine.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def avg_price_report_lines(prices: DataFrame) -> DataFrame:
     """``<country>, <product>,<TAB><price>`` lines of the average-price report."""
     key = F.concat(text(F.col("country")), F.lit(", "), text(F.col("product")), F.lit(","))
@@ -134,6 +139,10 @@ def quarantine_sales_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_sales_lines(read_table(spark, data_dir, "sales_landing"))
 
 
+def quarantine_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarantine_summary(quarantine_sales_lines(read_table(spark, data_dir, "sales_landing")))
+
+
 def revenue_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_by_country(landed(spark, data_dir))
 
