@@ -3,15 +3,17 @@
 :func:`merge_landing_into_sales` upserts landed lines into the current
 sales table by sales key, the newest version winning. Without a
 transactional table format the upsert is a pure DataFrame function plus
-:func:`merge_into_table`, which materialises the merged result in the
-checkpoint folder before replacing the table, so it never reads the files
-it is overwriting. Re-running with the same landing files changes nothing.
+:func:`merge_into_table`, which rewrites only the quarter partitions the
+landed lines touch, after materialising them in the checkpoint folder so it
+never reads the files it is overwriting. Re-running with the same landing
+files changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from tallyframe.operators.grouped import latest_per_key
 from tallyframe.session import freeze
@@ -33,6 +35,23 @@ MERGED_COLUMNS = [
     "line_no",
 ]
 
+MERGED_SCHEMA = StructType(
+    [
+        *[StructField(c, StringType()) for c in SALES_KEY],
+        StructField("product_line", StringType()),
+        StructField("product_type", StringType()),
+        StructField("year", StringType()),
+        StructField("revenue", DecimalType(18, 2)),
+        StructField("quantity", DoubleType()),
+        StructField("gross_margin", DoubleType()),
+        StructField("version_at", TimestampType()),
+        StructField("origin", StringType()),
+        StructField("record_id", LongType()),
+        StructField("file_name", StringType()),
+        StructField("line_no", LongType()),
+    ]
+)
+
 
 def table_candidates(current: DataFrame) -> DataFrame:
     """Current sales rows as merge candidates (origin ``table``)."""
@@ -87,22 +106,45 @@ def merge_landing_into_sales(current: DataFrame, loaded: DataFrame) -> DataFrame
     return merged.select(*MERGED_COLUMNS)
 
 
+def create_merged_table(current: DataFrame, table_path: str) -> None:
+    """Start the merged sales table at ``table_path`` from current sales rows.
+
+    The table is partitioned by ``quarter`` (part of the sales key), so a
+    merge touches only the quarters its landed lines belong to.
+    """
+    table_candidates(current).write.mode("errorifexists").partitionBy("quarter").parquet(table_path)
+
+
+def read_merged_table(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(MERGED_SCHEMA).parquet(table_path).select(*MERGED_COLUMNS)
+
+
 def merge_into_table(spark: SparkSession, table_path: str, landing_raw: DataFrame) -> DataFrame:
     """Upsert landed lines into the merged sales table stored at ``table_path``.
 
-    The table must hold the columns of :data:`MERGED_COLUMNS` (start one
-    from current sales with :func:`table_candidates`). Matched keys
-    are updated, new keys inserted; the result is checkpointed before the
-    table is replaced.
+    Only the quarters present in the landed lines are read (partition
+    pruning), merged by sales key and rewritten with a dynamic partition
+    overwrite; all other quarters stay untouched. The merged partitions are
+    checkpointed first, so the write never reads the files it replaces.
+    Running the same landing files again changes nothing.
     """
-    existing = spark.read.parquet(table_path).select(*MERGED_COLUMNS)
     landed = landing_candidates(loaded_with_arrival(landing_raw))
-    candidates = existing.unionByName(landed).withColumn(
+    quarters = landed.select("quarter").distinct()
+    existing = read_merged_table(spark, table_path)
+    touched = existing.join(quarters, existing["quarter"].eqNullSafe(quarters["quarter"]), "left_semi")
+    candidates = touched.unionByName(landed).withColumn(
         "_origin_rank", F.when(F.col("origin") == "landing", 1).otherwise(0)
     )
-    merged = freeze(latest_per_key(candidates, SALES_KEY, ["version_at", "_origin_rank", "file_name", "line_no"]).select(*MERGED_COLUMNS))
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    merged = freeze(
+        latest_per_key(candidates, SALES_KEY, ["version_at", "_origin_rank", "file_name", "line_no"]).select(*MERGED_COLUMNS)
+    )
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("quarter")
+        .parquet(table_path)
+    )
+    return read_merged_table(spark, table_path)
 
 
 def landing_volume_by_arrival_hour(raw: DataFrame) -> DataFrame:

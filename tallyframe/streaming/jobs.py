@@ -97,28 +97,40 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+# Stored lines are bucketed by a hash of their file name, so checking a
+# batch against earlier batches reads only the buckets of its own files.
+FILE_BUCKETS = 64
+
+
+def _file_bucket():
+    return F.pmod(F.xxhash64("file_name"), F.lit(FILE_BUCKETS)).cast("int")
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str) -> None:
     """Load one micro-batch of landed lines into the table and the quarantine.
 
     Lines already loaded by an earlier batch (a redelivered file) are
-    skipped: the batch is anti-joined against the keys stored for the files
-    it touches. The batch writes its own ``batch_id=<n>`` folder, replaced if
-    the batch is replayed, so a replay never duplicates rows.
+    skipped: the batch is anti-joined against the keys stored for its files,
+    reading only their hash buckets. The batch writes its own
+    ``batch_id=<n>`` folder, replaced if the batch is replayed, so a replay
+    never duplicates rows.
     """
     spark = batch.sparkSession
-    parsed = classify_lines(latest_delivery(batch)).where(~F.col("is_header"))
+    parsed = classify_lines(latest_delivery(batch)).where(~F.col("is_header")).withColumn("file_bucket", _file_bucket())
     parsed = parsed.persist()
     try:
-        files = parsed.select("file_name").distinct()
+        buckets = [r[0] for r in parsed.select("file_bucket").distinct().collect()]
         for path, rows in (
-            (table_path, parsed.where(F.col("country").isNotNull()).select(*LOADED_COLUMNS)),
-            (quarantine_path, parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)),
+            (table_path, parsed.where(F.col("country").isNotNull()).select(*LOADED_COLUMNS, "file_bucket")),
+            (quarantine_path, parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS, "file_bucket")),
         ):
             seen = _existing(spark, path)
             if seen is not None:
-                earlier = seen.where(F.col("batch_id") < batch_id).select("file_name", "line_no").join(files, "file_name", "left_semi")
+                earlier = seen.where((F.col("batch_id") < batch_id) & F.col("file_bucket").isin(buckets)).select(
+                    "file_name", "line_no"
+                )
                 rows = rows.join(earlier, ["file_name", "line_no"], "left_anti")
-            rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+            rows.write.mode("overwrite").partitionBy("file_bucket").parquet(f"{path}/batch_id={batch_id}")
     finally:
         parsed.unpersist()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.parsing import project_fields
 from tallyframe.plans import campaign, current_sales, landing_table, numeric, words
-from tallyframe.plans.landing_table import merge_into_table, merge_landing_into_sales, table_candidates
+from tallyframe.plans.landing_table import create_merged_table, merge_into_table, merge_landing_into_sales
 from tallyframe.sources.landing import loaded_with_arrival
 from tallyframe.sources.numeric import numeric_cells
 from tallyframe.sources.tables import read_table
@@ -82,7 +82,9 @@ def test_merge_into_table_is_idempotent(spark, sf001, tmp_path):
     cur = current_sales.current_sales(current_sales.retail_sales(spark, sf001))
     raw = read_table(spark, sf001, "sales_landing")
     path = str(tmp_path / "sales")
-    table_candidates(cur).write.parquet(path)
+    create_merged_table(cur, path)
+    files = sorted(r[0] for r in raw.select("file_name").distinct().collect())
+    merge_into_table(spark, path, raw.where(raw.file_name.isin(files[:6])))
     once = rows(merge_into_table(spark, path, raw))
     assert once == rows(merge_landing_into_sales(cur, loaded_with_arrival(raw)))
     assert rows(merge_into_table(spark, path, raw)) == once
