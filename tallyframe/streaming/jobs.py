@@ -161,15 +161,26 @@ def read_ingested(spark: SparkSession, path: str, columns: list[str] = LOADED_CO
 # Streaming aggregates -----------------------------------------------------------------
 
 
-def _loaded_lines(stream: DataFrame) -> DataFrame:
-    """De-duplicated, typed landed lines of a landing stream (stateful dedup)."""
-    unique = stream.dropDuplicates(["file_name", "line_no"])
+def _loaded_lines(stream: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+    """De-duplicated, typed landed lines of a landing stream.
+
+    By default every (file_name, line_no) ever seen is kept in the state
+    store, so a redelivery counts once however late it comes (use the
+    RocksDB state store for large key sets). With ``redelivery_horizon``
+    (for example ``"30 days"``) only keys younger than that, by arrival
+    time, are kept: state stays bounded, and a copy arriving later than the
+    horizon would count again.
+    """
+    if redelivery_horizon:
+        unique = stream.withWatermark("arrived_at", redelivery_horizon).dropDuplicatesWithinWatermark(["file_name", "line_no"])
+    else:
+        unique = stream.dropDuplicates(["file_name", "line_no"])
     return classify_lines(unique).where(~F.col("is_header") & F.col("country").isNotNull())
 
 
-def start_revenue_by_country(spark, source, result_path, checkpoint, once=True, max_files_per_trigger=None):
+def start_revenue_by_country(spark, source, result_path, checkpoint, once=True, max_files_per_trigger=None, redelivery_horizon=None):
     """Running exact revenue per country; a redelivered file counts once."""
-    lines = _loaded_lines(file_stream(spark, source, LANDING_SCHEMA, max_files_per_trigger))
+    lines = _loaded_lines(file_stream(spark, source, LANDING_SCHEMA, max_files_per_trigger), redelivery_horizon)
     totals = lines.where(F.col("revenue").isNotNull()).groupBy("country").agg(F.sum("revenue").alias("total_revenue"))
     return _run(totals, "complete", checkpoint, _replace(result_path), once)
 
@@ -188,19 +199,19 @@ def _prices(sums: DataFrame) -> DataFrame:
     )
 
 
-def start_avg_price_by_country_product(spark, source, result_path, checkpoint, once=True, max_files_per_trigger=None):
+def start_avg_price_by_country_product(spark, source, result_path, checkpoint, once=True, max_files_per_trigger=None, redelivery_horizon=None):
     """Running quantity-weighted average price per country and product."""
-    lines = _loaded_lines(file_stream(spark, source, LANDING_SCHEMA, max_files_per_trigger))
+    lines = _loaded_lines(file_stream(spark, source, LANDING_SCHEMA, max_files_per_trigger), redelivery_horizon)
     return _run(_price_sums(lines), "complete", checkpoint, _replace(result_path, _prices), once)
 
 
-def start_priciest_market(spark, source, result_path, checkpoint, once=True, max_files_per_trigger=None):
+def start_priciest_market(spark, source, result_path, checkpoint, once=True, max_files_per_trigger=None, redelivery_horizon=None):
     """Keep the priciest country per product current.
 
     The streaming state holds the price sums per (country, product); after
     each batch the published table is recomputed from all of them.
     """
-    lines = _loaded_lines(file_stream(spark, source, LANDING_SCHEMA, max_files_per_trigger))
+    lines = _loaded_lines(file_stream(spark, source, LANDING_SCHEMA, max_files_per_trigger), redelivery_horizon)
 
     def shape(sums: DataFrame) -> DataFrame:
         return top_by_group(_prices(sums), ["product"], "avg_price", "country").select("product", "country", "avg_price")
