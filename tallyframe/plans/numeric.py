@@ -37,8 +37,8 @@ def column_min_max(lines: DataFrame, precision: str = "double", legacy_seeds: bo
 
     ``precision="float"`` rounds each field's text straight to the nearest
     32-bit float first, as the single-precision variant of the job does.
-    ``legacy_seeds`` reproduces the original jobs, whose maximum started at 0
-    and minimum at 2^31 - 1 (2^31 once rounded to float).
+    ``legacy_seeds`` starts the maximum at 0 and the minimum at 2^31 - 1
+    (2^31 once rounded to float), as the legacy per-column reports did.
     """
     cells = numeric_cells(lines)
     if precision == "float":

@@ -2,7 +2,7 @@
 
 The stored tables already carry raw lines; these readers produce the same
 shapes straight from text files or folders, so the jobs also run on files
-as the original exports deliver them. ``spark.read.text`` accepts LF, CR and
+as exports deliver them. ``spark.read.text`` accepts LF, CR and
 CRLF line ends, reads every file of a folder and skips names starting with
 ``_`` or ``.``.
 """
