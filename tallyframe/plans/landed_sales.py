@@ -86,7 +86,11 @@ def quarantine_summary(quarantine: DataFrame) -> DataFrame:
 
 
 def avg_price_report_lines(prices: DataFrame) -> DataFrame:
-    """``<country>, <product>,<TAB><price>`` lines of the average-price report."""
+    """``<country>, <product>,<TAB><price>`` lines of the average-price report.
+
+    Readers split the key at its first ``", "``, so a country whose name
+    holds ``", "`` does not read back whole from this layout.
+    """
     key = F.concat(text(F.col("country")), F.lit(", "), text(F.col("product")), F.lit(","))
     return prices.select(tab_line(key, float_text(F.col("avg_price"))).alias("line"))
 
