@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tallyframe.operators.grouped import ratio_of_sums, top_by_group
 from tallyframe.operators.ranks import number_rows
 from tallyframe.sinks.reports import float_text, tab_line, text, write_report
-from tallyframe.sources.landing import load_sales_landing, quarantine_sales_lines
+from tallyframe.session import freeze
+from tallyframe.sources.landing import LOADED_COLUMNS, QUARANTINE_COLUMNS, load_sales_landing, parse_landing, quarantine_sales_lines
 from tallyframe.sources.tables import read_table
 
 
@@ -28,6 +29,18 @@ def landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_sales_landing(read_table(spark, data_dir, "sales_landing"))
 
 
+def write_landing_load(raw: DataFrame, table_path: str, quarantine_path: str, replace: bool = False) -> None:
+    """Load landed files once and write both the typed lines and the quarantine as tables.
+
+    The de-duplicated, classified lines are materialised once in the
+    checkpoint folder, so the two writes do not parse the landing twice.
+    """
+    parsed = freeze(parse_landing(raw))
+    mode = "overwrite" if replace else "errorifexists"
+    parsed.where(F.col("country").isNotNull()).select(*LOADED_COLUMNS).write.mode(mode).parquet(table_path)
+    parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode(mode).parquet(quarantine_path)
+
+
 def _counted(loaded: DataFrame) -> tuple:
     both = F.col("revenue").isNotNull() & F.col("quantity").isNotNull()
     return F.when(both, F.col("revenue")), F.when(both, F.col("quantity"))

@@ -33,3 +33,36 @@ def test_extremes_report_order(spark, sf001, tmp_path):
     keys = [r[0].split("\t")[0] for r in spark.read.text(path).collect()]
     idx = [int(k) for k in keys]
     assert idx == sorted(idx) and all(idx.count(i) == 2 for i in set(idx))
+
+
+def test_job_reports_and_tables(spark, sf001, tmp_path):
+    from tallyframe.plans.campaign import campaign_duration_range, campaign_lines, write_duration_range_report
+    from tallyframe.plans.landed_sales import (
+        landed,
+        revenue_by_country_year,
+        revenue_year_report_lines,
+        write_landing_load,
+        write_priciest_report,
+        priciest_market_per_product,
+    )
+    from tallyframe.plans.words import incident_reports, word_frequencies, write_word_report
+    from tallyframe.sources.landing import load_sales_landing, quarantine_sales_lines
+    from tallyframe.sources.tables import read_table
+
+    from helpers import rows
+
+    raw = read_table(spark, sf001, "sales_landing")
+    write_landing_load(raw, str(tmp_path / "lines"), str(tmp_path / "quarantine"))
+    assert rows(spark.read.parquet(str(tmp_path / "lines"))) == rows(load_sales_landing(raw))
+    assert rows(spark.read.parquet(str(tmp_path / "quarantine"))) == rows(quarantine_sales_lines(raw))
+
+    write_duration_range_report(campaign_duration_range(campaign_lines(spark, sf001)), str(tmp_path / "ranges"))
+    for line in (r[0] for r in spark.read.text(str(tmp_path / "ranges")).collect()):
+        month, lo, hi = line.split("\t")
+        assert int(lo) <= int(hi)
+    write_word_report(word_frequencies(incident_reports(spark, sf001)), str(tmp_path / "words"))
+    assert all(r[0].rsplit("\t", 1)[1].isdigit() for r in spark.read.text(str(tmp_path / "words")).collect())
+    write_priciest_report(priciest_market_per_product(landed(spark, sf001)), str(tmp_path / "best"))
+    assert all(r[0].startswith(" ") and ",\t" in r[0] for r in spark.read.text(str(tmp_path / "best")).collect())
+    year_lines = [r["line"] for r in revenue_year_report_lines(revenue_by_country_year(landed(spark, sf001))).collect()]
+    assert all(" - " in line.split("\t")[0] for line in year_lines)
