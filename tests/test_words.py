@@ -118,3 +118,37 @@ def test_near_duplicates_match_all_pairs(spark):
             expected[(a, b)] = round(j, 12)
     got = {(r["report_id_a"], r["report_id_b"]): round(r["jaccard"], 12) for r in near_duplicate_reports(df).collect()}
     assert got == expected and (4, 5) in got
+
+
+def test_normalised_word_jobs_on_stored_reports(spark, sf001):
+    from tallyframe.plans.words import incident_reports
+
+    reports = incident_reports(spark, sf001)
+    stored = reports.select("report_id", "operator", "summary").toPandas()
+    first = stored.drop_duplicates("report_id")
+    all_words = Counter()
+    for s in stored["summary"].dropna():
+        all_words.update(w for w in (norm(t) for t in TOKEN.findall(s)) if w)
+    assert {r["word"]: r["word_count"] for r in normalized_word_frequencies(reports).collect()} == dict(all_words)
+
+    docs = {}
+    for rid, s in zip(first["report_id"], first["summary"]):
+        if s is not None:
+            ws = [w for w in (norm(t) for t in TOKEN.findall(s)) if w]
+            if ws:
+                docs[rid] = ws
+    dfreq = Counter(w for ws in docs.values() for w in set(ws))
+    assert {r["word"]: r["reports"] for r in word_document_frequency(reports).collect()} == dict(dfreq)
+
+    n = len(docs)
+    got = {(r["report_id"], r["rank"]): (r["word"], r["score"]) for r in tfidf_keywords_per_report(reports).collect()}
+    count = 0
+    for rid, ws in docs.items():
+        c = Counter(ws)
+        scored = sorted(((k / len(ws) * math.log(n / dfreq[w]), w) for w, k in c.items()), key=lambda x: (-x[0], x[1].encode()))
+        for i, (sc, w) in enumerate(scored[:5], 1):
+            gw, gs = got[(rid, i)]
+            assert abs(gs - sc) <= 1e-9 * max(1.0, abs(sc))
+            assert gw == w or abs(gs - sc) <= 1e-12
+            count += 1
+    assert count == len(got)
