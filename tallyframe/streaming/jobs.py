@@ -7,9 +7,10 @@ and publishes its result table after each micro-batch with
 committed batch: no file is lost or read twice, and a replayed batch
 rewrites the same output.
 
-Aggregating jobs run in ``complete`` mode: the state store holds one row
-per result key (country, product, month, word...), which is the size of the
-result, not of the input. The landing ingest is stateless per batch and
+Aggregating jobs keep one state row per result key (country, product,
+month, word...), the size of the result, not of the input. Small results are
+republished whole after each batch (``complete`` mode); the word count, whose
+vocabulary can be large, writes only the changed words (``update`` mode). The landing ingest is stateless per batch and
 appends one output folder per batch id.
 """
 
@@ -229,11 +230,26 @@ def start_campaign_duration_range(spark, source, result_path, checkpoint, once=T
 
 
 def start_word_frequencies(spark, source, result_path, checkpoint, once=True, max_files_per_trigger=None):
-    """Running token frequencies of incident narratives (repeated rows count again)."""
+    """Running token frequencies of incident narratives (repeated rows count again).
+
+    Runs in ``update`` mode: each batch writes only the words whose count
+    changed, as a ``batch_id=<n>`` folder of ``result_path`` (replaced if the
+    batch is replayed), so a batch costs what it changed, not the whole
+    vocabulary. Read the current counts with :func:`read_word_frequencies`.
+    """
     reports = file_stream(spark, source, INCIDENT_SCHEMA, max_files_per_trigger)
     words = reports.where(F.col("summary").isNotNull()).select(F.explode(tokens(F.col("summary"))).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
-    return _run(counts, "complete", checkpoint, _replace(result_path), once)
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{result_path}/batch_id={batch_id}")
+
+    return _run(counts, "update", checkpoint, publish, once)
+
+
+def read_word_frequencies(spark: SparkSession, result_path: str) -> DataFrame:
+    """Current counts from the change log: counts only grow, so the latest is the largest."""
+    return spark.read.parquet(result_path).groupBy("word").agg(F.max("word_count").alias("word_count"))
 
 
 def start_landing_volume_by_hour(spark, source, result_path, checkpoint, once=True, max_files_per_trigger=None):
@@ -261,6 +277,7 @@ __all__ = [
     "file_stream",
     "ingest_batch",
     "read_ingested",
+    "read_word_frequencies",
     "start_avg_price_by_country_product",
     "start_campaign_duration_range",
     "start_landing_ingest",

@@ -51,3 +51,16 @@ def test_stateful_aggregates_restart(spark, sf001, tmp_path):
     lines.repartition(4).write.parquet(src2)
     jobs.start_campaign_duration_range(spark, src2, out2, ckpt2, max_files_per_trigger=1)
     assert rows(spark.read.parquet(out2).select("month", "min_duration", "max_duration")) == rows(campaign_duration_range(lines))
+
+
+def test_word_count_change_log_restarts(spark, sf001, tmp_path):
+    from tallyframe.plans.words import word_frequencies
+
+    reports = read_table(spark, sf001, "incident_reports")
+    src, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
+    reports.where("report_id % 2 = 0").repartition(3).write.parquet(src)
+    jobs.start_word_frequencies(spark, src, out, ckpt, max_files_per_trigger=1)
+    reports.where("report_id % 2 = 1").repartition(2).write.mode("append").parquet(src)
+    jobs.start_word_frequencies(spark, src, out, ckpt, max_files_per_trigger=1)
+    jobs.start_word_frequencies(spark, src, out, ckpt, max_files_per_trigger=1)
+    assert rows(jobs.read_word_frequencies(spark, out)) == rows(word_frequencies(reports))
