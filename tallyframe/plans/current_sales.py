@@ -29,14 +29,20 @@ def retail_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 # Versions ------------------------------------------------------------------
 
 
-def current_sales(sales: DataFrame) -> DataFrame:
+def current_sales(sales: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The current version of every sales record.
 
     One row per sales key: the record with the latest ``loaded_at``, ties to
     the larger ``record_id``. A single aggregation (partial, shuffle, final);
     redelivered copies collapse inside it.
+
+    ``(loaded_at, record_id)`` alone decides the winner (copies of a record
+    are identical), so ``columns`` may name just the columns a caller needs:
+    the scan then reads, and the shuffle moves, only those plus the key.
     """
-    return latest_per_key(sales, SALES_KEY, ["loaded_at", "record_id"]).select(*RETAIL_SALES_COLUMNS)
+    wanted = set(RETAIL_SALES_COLUMNS if columns is None else columns) | set(SALES_KEY) | {"loaded_at", "record_id"}
+    keep = [c for c in RETAIL_SALES_COLUMNS if c in wanted]
+    return latest_per_key(sales.select(*keep), SALES_KEY, ["loaded_at", "record_id"]).select(*keep)
 
 
 def distinct_records(sales: DataFrame) -> DataFrame:
@@ -501,8 +507,8 @@ def pareto_products(current: DataFrame, share: float = 0.8) -> DataFrame:
 # Jobs over a data folder --------------------------------------------------------
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_sales(retail_sales(spark, data_dir))
+def _current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return current_sales(retail_sales(spark, data_dir), list(columns) or None)
 
 
 def current_sales_job(spark, data_dir):
@@ -537,31 +543,31 @@ def sales_quality_profile_job(spark, data_dir):
 
 
 def country_price_rank_by_product_job(spark, data_dir):
-    return country_price_rank_by_product(_current(spark, data_dir))
+    return country_price_rank_by_product(_current(spark, data_dir, "retailer_country", "product", "revenue", "quantity"))
 
 
 def price_spread_by_product_job(spark, data_dir):
-    return price_spread_by_product(_current(spark, data_dir))
+    return price_spread_by_product(_current(spark, data_dir, "retailer_country", "product", "revenue", "quantity"))
 
 
 def country_price_index_job(spark, data_dir):
-    return country_price_index(_current(spark, data_dir))
+    return country_price_index(_current(spark, data_dir, "retailer_country", "product", "revenue", "quantity"))
 
 
 def median_unit_price_by_product_job(spark, data_dir):
-    return median_unit_price_by_product(_current(spark, data_dir))
+    return median_unit_price_by_product(_current(spark, data_dir, "product", "revenue", "quantity"))
 
 
 def unit_price_outliers_job(spark, data_dir):
-    return unit_price_outliers(_current(spark, data_dir))
+    return unit_price_outliers(_current(spark, data_dir, "product", "revenue", "quantity"))
 
 
 def revenue_by_market_region_job(spark, data_dir):
-    return revenue_by_market_region(_current(spark, data_dir), read_table(spark, data_dir, "retail_markets"))
+    return revenue_by_market_region(_current(spark, data_dir, "retailer_country", "revenue"), read_table(spark, data_dir, "retail_markets"))
 
 
 def distinct_products_per_country_job(spark, data_dir):
-    return distinct_products_per_country(_current(spark, data_dir))
+    return distinct_products_per_country(_current(spark, data_dir, "retailer_country", "product"))
 
 
 def approx_distinct_products_per_country_job(spark, data_dir):
@@ -569,48 +575,48 @@ def approx_distinct_products_per_country_job(spark, data_dir):
 
 
 def approx_revenue_quantiles_by_country_job(spark, data_dir):
-    return approx_revenue_quantiles_by_country(_current(spark, data_dir))
+    return approx_revenue_quantiles_by_country(_current(spark, data_dir, "retailer_country", "revenue"))
 
 
 def revenue_trend_by_country_job(spark, data_dir):
-    return revenue_trend_by_country(_current(spark, data_dir))
+    return revenue_trend_by_country(_current(spark, data_dir, "retailer_country", "quarter", "revenue"))
 
 
 def revenue_by_product_line_year_job(spark, data_dir):
-    return revenue_by_product_line_year(_current(spark, data_dir))
+    return revenue_by_product_line_year(_current(spark, data_dir, "product_line", "year", "revenue"))
 
 
 def revenue_by_country_quarter_job(spark, data_dir):
-    return revenue_by_country_quarter(_current(spark, data_dir))
+    return revenue_by_country_quarter(_current(spark, data_dir, "retailer_country", "quarter", "revenue", "quantity"))
 
 
 def gross_profit_by_country_job(spark, data_dir):
-    return gross_profit_by_country(_current(spark, data_dir))
+    return gross_profit_by_country(_current(spark, data_dir, "retailer_country", "revenue", "gross_margin"))
 
 
 def order_method_share_by_country_job(spark, data_dir):
-    return order_method_share_by_country(_current(spark, data_dir))
+    return order_method_share_by_country(_current(spark, data_dir, "retailer_country", "order_method_type", "revenue"))
 
 
 def revenue_rollup_product_hierarchy_job(spark, data_dir):
-    return revenue_rollup_product_hierarchy(_current(spark, data_dir))
+    return revenue_rollup_product_hierarchy(_current(spark, data_dir, "product_line", "product_type", "product", "revenue"))
 
 
 def revenue_cube_method_retailer_job(spark, data_dir):
-    return revenue_cube_method_retailer(_current(spark, data_dir))
+    return revenue_cube_method_retailer(_current(spark, data_dir, "order_method_type", "retailer_type", "revenue"))
 
 
 def yoy_revenue_growth_by_country_job(spark, data_dir):
-    return yoy_revenue_growth_by_country(_current(spark, data_dir))
+    return yoy_revenue_growth_by_country(_current(spark, data_dir, "retailer_country", "year", "revenue"))
 
 
 def top_products_by_country_job(spark, data_dir):
-    return top_products_by_country(_current(spark, data_dir))
+    return top_products_by_country(_current(spark, data_dir, "retailer_country", "product", "revenue"))
 
 
 def running_revenue_by_country_job(spark, data_dir):
-    return running_revenue_by_country(_current(spark, data_dir))
+    return running_revenue_by_country(_current(spark, data_dir, "retailer_country", "quarter", "revenue"))
 
 
 def pareto_products_job(spark, data_dir):
-    return pareto_products(_current(spark, data_dir))
+    return pareto_products(_current(spark, data_dir, "product", "revenue"))

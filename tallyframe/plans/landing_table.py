@@ -162,7 +162,8 @@ def merge_landing_into_sales_job(spark, data_dir):
     from tallyframe.plans.current_sales import current_sales, retail_sales
 
     loaded = loaded_with_arrival(read_table(spark, data_dir, "sales_landing"))
-    return merge_landing_into_sales(current_sales(retail_sales(spark, data_dir)), loaded)
+    columns = ["product_line", "product_type", "year", "revenue", "quantity", "gross_margin"]
+    return merge_landing_into_sales(current_sales(retail_sales(spark, data_dir), columns), loaded)
 
 
 def landing_volume_by_arrival_hour_job(spark, data_dir):
