@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.grouped import ratio_of_sums, top_by_group
 from tallyframe.operators.ranks import number_rows
-from tallyframe.sinks.reports import float_text, tab_line, text, write_report
+from tallyframe.sinks.reports import float_text, numbered_report, tab_line, text, write_report
 from tallyframe.session import freeze
 from tallyframe.sources.landing import LOADED_COLUMNS, QUARANTINE_COLUMNS, load_sales_landing, parse_landing, quarantine_sales_lines
 from tallyframe.sources.tables import read_table
@@ -188,5 +188,9 @@ def avg_price_text_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return avg_price_text_report(avg_price_by_country_product(landed(spark, data_dir)))
 
 
+def priciest_market_text_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return numbered_report(priciest_report_lines(priciest_market_per_product(landed(spark, data_dir))))
+
+
 def avg_prices_by_product_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return avg_prices_by_product_order(avg_price_by_country_product(landed(spark, data_dir)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.words import normalize_word, tokens
 from tallyframe.operators.heavy_hitters import heavy_hitters
 from tallyframe.session import freeze
-from tallyframe.sinks.reports import text, write_report
+from tallyframe.sinks.reports import numbered_report, text, write_report
 from tallyframe.sources.tables import read_table
 
 
@@ -187,6 +187,10 @@ def _fraction(x: float) -> tuple[int, int]:
 # Jobs over a data folder --------------------------------------------------------------
 
 
+def word_frequency_text_report_job(spark, data_dir):
+    return numbered_report(word_report_lines(word_frequencies(incident_reports(spark, data_dir))))
+
+
 def word_frequencies_job(spark, data_dir):
     return word_frequencies(incident_reports(spark, data_dir))
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.render import java_float_string
+from tallyframe.operators.ranks import number_rows
 
 
 def write_report(lines: DataFrame, path: str, replace: bool = False, sort: bool = True) -> None:
@@ -23,6 +24,11 @@ def write_report(lines: DataFrame, path: str, replace: bool = False, sort: bool
     out.write.mode("overwrite" if replace else "errorifexists").text(path)
 
 
+def numbered_report(lines: DataFrame) -> DataFrame:
+    """``line_no, line``: report lines numbered from 1 in ascending byte order of the line."""
+    return number_rows(lines.select("line"), ["line"], "line_no").select(F.col("line_no").cast("long"), "line")
+
+
 def text(value: Column) -> Column:
     """A value as report text; NULL prints as an empty string."""
     return F.coalesce(value.cast("string"), F.lit(""))

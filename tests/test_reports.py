@@ -66,3 +66,19 @@ def test_job_reports_and_tables(spark, sf001, tmp_path):
     assert all(r[0].startswith(" ") and ",\t" in r[0] for r in spark.read.text(str(tmp_path / "best")).collect())
     year_lines = [r["line"] for r in revenue_year_report_lines(revenue_by_country_year(landed(spark, sf001))).collect()]
     assert all(" - " in line.split("\t")[0] for line in year_lines)
+
+
+def test_numbered_reports(spark, sf001):
+    from tallyframe.plans.campaign import campaign_duration_range, campaign_duration_range_report_job, campaign_lines
+    from tallyframe.plans.landed_sales import landed, priciest_market_per_product, priciest_market_text_report_job
+    from tallyframe.plans.words import word_frequencies, word_frequency_text_report_job, incident_reports
+
+    for job, base in (
+        (priciest_market_text_report_job, priciest_market_per_product(landed(spark, sf001))),
+        (word_frequency_text_report_job, word_frequencies(incident_reports(spark, sf001))),
+        (campaign_duration_range_report_job, campaign_duration_range(campaign_lines(spark, sf001))),
+    ):
+        report = job(spark, sf001).orderBy("line_no").collect()
+        lines = [r["line"] for r in report]
+        assert [r["line_no"] for r in report] == list(range(1, base.count() + 1))
+        assert lines == sorted(lines, key=lambda s: s.encode())
