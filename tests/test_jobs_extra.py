@@ -3,12 +3,11 @@
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.functions.parsing import project_fields
-from tallyframe.plans import campaign, current_sales, landing_table, numeric, words
+from tallyframe.plans import campaign, current_sales, numeric, words
 from tallyframe.plans.landing_table import create_merged_table, merge_into_table, merge_landing_into_sales
 from tallyframe.sources.landing import loaded_with_arrival
 from tallyframe.sources.numeric import numeric_cells

@@ -1,7 +1,5 @@
 """Streaming jobs: stop and restart over arriving files; the result equals the batch job."""
 
-import os
-
 from tallyframe.plans.campaign import campaign_duration_range
 from tallyframe.plans.landed_sales import load_sales_landing, revenue_by_country
 from tallyframe.sources.landing import QUARANTINE_COLUMNS, quarantine_sales_lines
@@ -11,14 +9,6 @@ from tallyframe.streaming import jobs
 from helpers import rows
 
 
-def drop_files(df, folder, files, key="file_name"):
-    """Write each group of source files as its own Parquet file into ``folder``."""
-    names = sorted(r[0] for r in df.select(key).distinct().collect())
-    for i, chunk in enumerate(names[j :: files] for j in range(files)):
-        df.where(df[key].isin(chunk)).coalesce(1).write.mode("append").parquet(folder)
-    return names
-
-
 def test_landing_ingest_restarts_without_loss_or_duplicates(spark, sf001, tmp_path):
     raw = read_table(spark, sf001, "sales_landing")
     src, table, quarantine, ckpt = (str(tmp_path / n) for n in ("src", "table", "quarantine", "ckpt"))
