@@ -82,53 +82,6 @@ def rank_within(
     return out.drop(*drop)
 
 
-def exact_median(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    median_name: str,
-    count_name: str,
-    extra: Sequence[Column] = (),
-) -> DataFrame:
-    """Exact median of ``value`` per key (mean of the two middle values for an even count).
-
-    ``extra`` aggregates (for example a mean or a deviation of ``value``)
-    are computed in the same pass over the ranked rows. NULL values must be
-    removed by the caller.
-    """
-    ranked = rank_within(df.select(*keys, value), keys, [value])
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
-    middle = F.when((F.col("_rank") == lo) | (F.col("_rank") == hi), F.col(value))
-    return ranked.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias(count_name), F.avg(middle).cast("double").alias(median_name), *extra
-    )
-
-
-def interpolated_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, probabilities: dict[str, float]
-) -> DataFrame:
-    """Exact quantiles with linear interpolation between order statistics.
-
-    For probability p over n values the position is ``1 + p * (n - 1)``
-    (1-based); the result interpolates between the values at its floor and
-    ceiling. Returns one row per key with one column per named probability.
-    """
-    ranked = rank_within(df.select(*keys, value), keys, [value])
-    wanted = F.lit(False)
-    picks = []
-    for name, p in probabilities.items():
-        pos = F.lit(1.0) + F.lit(p) * (F.col("_n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        ranked = ranked.withColumn(f"_pos_{name}", pos)
-        wanted = wanted | (F.col("_rank") == lo) | (F.col("_rank") == hi)
-        v_lo = F.max(F.when(F.col("_rank") == lo, F.col(value)))
-        v_hi = F.max(F.when(F.col("_rank") == hi, F.col(value)))
-        frac = F.first(pos - lo)
-        picks.append((v_lo + frac * (v_hi - v_lo)).cast("double").alias(name))
-    return ranked.where(wanted).groupBy(*keys).agg(*picks)
-
-
 def number_rows(df: DataFrame, order: Sequence[str | Column], name: str, running: str | None = None) -> DataFrame:
     """Number all rows 1, 2, 3... in ``order`` without moving them to one task.
 

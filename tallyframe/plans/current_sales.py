@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.parsing import FOUR_DIGIT_YEAR_PATTERN, QUARTER_PATTERN
 from tallyframe.operators.grouped import latest_per_key, ratio_of_sums
-from tallyframe.operators.ranks import exact_median, interpolated_quantiles, number_rows
+from tallyframe.operators.order_stats import exact_median, interpolated_quantiles
+from tallyframe.operators.ranks import number_rows
 from tallyframe.sources.tables import RETAIL_SALES_COLUMNS, SALES_KEY, read_table
 
 
