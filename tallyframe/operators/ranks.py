@@ -1,14 +1,16 @@
-"""Exact order statistics that survive a hot group.
+"""Exact ranks within a key (or over all rows) without one task per key.
 
 A window ``partitionBy(key).orderBy(value)`` sends every row of a key to one
-task, so a key holding a third of the data becomes one giant task. Instead
-the rows are range-partitioned on ``(key, value)``: a hot key spreads over
-many partitions, each sorted locally. Per partition and key we count rows;
-the counts of earlier partitions give each row's global rank within its key.
+task, and a window with no key sends everything to one task. Instead the
+rows are range-partitioned on ``(key, value)``: a hot key spreads over many
+partitions, each sorted locally. Per partition and key we count rows; the
+counts of earlier partitions give each row's global rank within its key.
 The counts table has at most (partitions + keys) rows and is joined back.
 
-The sorted data is checkpointed once (in ``spark.checkpoint.dir``) so both
-uses see the same partition layout.
+Used for global numbering of sorted reports and running totals, and as the
+exact fallback of :mod:`tallyframe.operators.order_stats`. The sorted data
+is checkpointed once (in ``spark.checkpoint.dir``) so both uses see the same
+partition layout.
 """
 
 from __future__ import annotations
