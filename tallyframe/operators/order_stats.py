@@ -66,13 +66,16 @@ def order_statistics(
         *extra,
     )
     extras = [c for c in sketch.columns if c not in (*keys, count_name, "_bounds")]
-    stats = sketch.select(
-        *keys,
-        count_name,
-        *extras,
-        *[F.col("_bounds")[2 * i].alias(f"_lo_{n}") for i, n in enumerate(names)],
-        *[F.col("_bounds")[2 * i + 1].alias(f"_hi_{n}") for i, n in enumerate(names)],
-        *[targets[n][1](F.col(count_name)).cast("long").alias(f"_r_{n}") for n in names],
+    # Pass 1: one small row per key, materialised so the steps below reuse it.
+    stats = freeze(
+        sketch.select(
+            *keys,
+            count_name,
+            *extras,
+            *[F.col("_bounds")[2 * i].alias(f"_lo_{n}") for i, n in enumerate(names)],
+            *[F.col("_bounds")[2 * i + 1].alias(f"_hi_{n}") for i, n in enumerate(names)],
+            *[targets[n][1](F.col(count_name)).cast("long").alias(f"_r_{n}") for n in names],
+        )
     )
 
     bounds = stats.select(
@@ -112,6 +115,7 @@ def order_statistics(
         ]
     )
     picked = found.select(*[F.col(k).alias(f"_f_{k}") for k in keys], *names)
+    # Pass 2 (bands and walk), materialised once: the check below and the caller reuse it.
     result = freeze(
         stats.join(picked, _match(stats, picked, keys, "_f_"), "left").select(*keys, count_name, *extras, *names)
     )
