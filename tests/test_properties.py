@@ -108,3 +108,94 @@ def test_strict_campaign_reasons_match_rules(spark, lines):
         assert reason == strict_reason(line), line
         if reason is None:
             assert month == line.split(",")[2] and duration == int(line.split(",")[4])
+
+
+REPORT_PIECE = st.sampled_from(["Chile", "Korea, Republic of", "Trail - Ready Stove", "Lamp", "", " ", "x - y"])
+PRICE_TEXT = st.sampled_from(["17.5", "-3.0", "NaN", "Infinity", "1.2345678E7", "abc", "", "2e-3"])
+PRICE_NUMBER = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
+
+
+def parse_report_line(line):
+    if "\t" not in line:
+        return (False, None, None, None, None)
+    key, price = line.rsplit("\t", 1)
+    if key.endswith(","):
+        body, sep, layout = key[:-1], ", ", "comma"
+    else:
+        body, sep, layout = key, " - ", "dash"
+    if sep not in body:
+        return (False, None, None, None, None)
+    country, product = body.split(sep, 1)
+    value = float(price) if PRICE_NUMBER.match(price) else None
+    return (True, layout, country, product, value)
+
+
+@st.composite
+def report_lines(draw):
+    layout = draw(st.sampled_from(["comma", "dash", "none"]))
+    a, b, p = draw(REPORT_PIECE), draw(REPORT_PIECE), draw(PRICE_TEXT)
+    if layout == "comma":
+        return f"{a}, {b},\t{p}"
+    if layout == "dash":
+        return f"{a} - {b}\t{p}"
+    return draw(st.sampled_from([f"{a}{b}", f"{a}\t{b}\t{p}", f"{a},\t{p}"]))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(report_lines(), min_size=1, max_size=30))
+def test_price_report_parse_matches_rules(spark, lines):
+    from tallyframe.sources.price_reports import parse_price_reports
+
+    df = spark.createDataFrame([("r", i, line) for i, line in enumerate(lines)], "report_file string, line_no long, line string")
+    got = {r["line_no"]: (r["parsed"], r["layout"], r["country"], r["product"], r["avg_price"]) for r in parse_price_reports(df).collect()}
+    for i, line in enumerate(lines):
+        assert got[i] == parse_report_line(line), line
+
+
+CALL_TEXT = st.sampled_from(["'mobile'", " 'Cellular' ", "MAY", "'may'", "''", "'", "x y"])
+CALL_INT = st.sampled_from(["1", "-1", "999", "129.0", "", "3000000000", "0"])
+
+
+@st.composite
+def call_lines(draw):
+    call_id = draw(st.sampled_from(["10", "11", "12", "id", "9223372036854775808", "x"]))
+    fields = [call_id, draw(CALL_TEXT), draw(CALL_TEXT), draw(CALL_TEXT), draw(CALL_INT), draw(CALL_INT), draw(CALL_INT),
+              draw(CALL_INT), draw(CALL_TEXT), draw(CALL_TEXT), draw(st.sampled_from(["0", "1", "2", ""]))]
+    cut = draw(st.sampled_from([11, 11, 11, 10, 12]))
+    return ",".join((fields + ["extra"])[:cut])
+
+
+def python_call(line):
+    p = line.split(",")
+    if len(p) != 11 or p[0] == "id":
+        return None
+
+    def integer(t, bits):
+        return int(t) if re.fullmatch(r"-?[0-9]+", t) and -(2 ** (bits - 1)) <= int(t) < 2 ** (bits - 1) else None
+
+    def text(t):
+        t = t.strip(" ")
+        if len(t) >= 2 and t[0] == "'" and t[-1] == "'":
+            t = t[1:-1]
+        return "".join(c.lower() if "A" <= c <= "Z" else c for c in t)
+
+    nums = [integer(p[0], 64), integer(p[4], 32), integer(p[5], 32), integer(p[6], 32), integer(p[7], 32)]
+    sub = int(p[10]) if p[10] in ("0", "1") else None
+    if any(n is None for n in nums) or sub is None:
+        return None
+    return (nums[0], text(p[1]), text(p[2]), text(p[3]), nums[1], nums[2], nums[3], nums[4], text(p[8]), text(p[9]), sub)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(call_lines(), min_size=1, max_size=30))
+def test_call_parse_matches_rules(spark, lines):
+    from tallyframe.sources.campaign import parse_calls
+
+    df = spark.createDataFrame([("e", i, line) for i, line in enumerate(lines)], "file_name string, line_no long, line string")
+    got = {tuple(r) for r in parse_calls(df).collect()}
+    expected = {}
+    for line in lines:
+        call = python_call(line)
+        if call is not None and call[0] not in expected:
+            expected[call[0]] = call
+    assert got == set(expected.values())
