@@ -199,3 +199,50 @@ def test_call_parse_matches_rules(spark, lines):
         if call is not None and call[0] not in expected:
             expected[call[0]] = call
     assert got == set(expected.values())
+
+
+LANDING_TEXT = st.sampled_from(["Chile", " Chile", "Korea, Republic of", 'Say "hi"', "Drift Dome, 2 Person", "", "Q1 2012"])
+LANDING_MONEY = st.sampled_from(["100.50", "-3", "1,234.00", "12O.50", "n/a", "", "7.125", "0.1"])
+LANDING_QTY = st.sampled_from(["10", "2.5", "0", "bad", "NaN", "", "-1"])
+MONEY = re.compile(r"^-?[0-9]+(\.[0-9]{1,2})?$")
+DECIMAL = re.compile(r"^-?[0-9]+(\.[0-9]+)?$")
+
+
+@st.composite
+def landed_lines(draw):
+    import csv
+    import io
+
+    fields = [draw(LANDING_TEXT) for _ in range(8)] + [draw(LANDING_MONEY), draw(LANDING_QTY), draw(LANDING_QTY)]
+    width = draw(st.sampled_from([11, 11, 11, 10, 12]))
+    fields = (fields + ["extra"])[:width]
+    buf = io.StringIO()
+    csv.writer(buf, quoting=csv.QUOTE_MINIMAL, lineterminator="").writerow(fields)
+    line = buf.getvalue()
+    return draw(st.sampled_from(["", "\ufeff"])) + line + draw(st.sampled_from(["", "\r"])), fields
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(landed_lines(), min_size=1, max_size=25))
+def test_landed_line_classification_matches_rules(spark, drawn):
+    import datetime
+
+    from tallyframe.sources.landing import classify_lines
+
+    t0 = datetime.datetime(2013, 1, 1)
+    df = spark.createDataFrame([("f", i, line, t0) for i, (line, _) in enumerate(drawn)], "file_name string, line_no long, line string, arrived_at timestamp")
+    got = {r["line_no"]: r for r in classify_lines(df).collect()}
+    for i, (line, fields) in enumerate(drawn):
+        r = got[i]
+        clean = line.removeprefix("\ufeff").removesuffix("\r")
+        if clean == "":
+            assert r["reason"] == "blank"
+            continue
+        if len(fields) != 11:
+            assert r["reason"] == "field_count" and r["country"] is None, line
+            continue
+        assert [r[c] for c in ("country", "product", "year")] == [fields[0], fields[5], fields[6]]
+        revenue_ok, quantity_ok = bool(MONEY.match(fields[8])), bool(DECIMAL.match(fields[9]))
+        assert (r["revenue"] is not None) == revenue_ok and (r["quantity"] is not None) == quantity_ok, line
+        assert (r["gross_margin"] is not None) == bool(DECIMAL.match(fields[10]))
+        assert r["reason"] == (None if revenue_ok and quantity_ok else "bad_number"), line
