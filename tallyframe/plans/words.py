@@ -95,8 +95,7 @@ def top_words_by_operator(reports: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent normalised words per operator."""
     rows = unique_reports(reports, "operator").where(F.col("operator").isNotNull())
     per = token_rows(rows, "operator").groupBy("operator", "word").agg(F.count(F.lit(1)).alias("occurrences"))
-    per = per.withColumn("word", normalize_word(F.col("word"))).where(F.col("word").isNotNull())
-    per = per.groupBy("operator", "word").agg(F.sum("occurrences").cast("long").alias("occurrences"))
+    per = normalize_column(per).groupBy("operator", "word").agg(F.sum("occurrences").cast("long").alias("occurrences"))
     w = Window.partitionBy("operator").orderBy(F.col("occurrences").desc(), F.col("word").asc())
     return (
         per.withColumn("rank", F.row_number().over(w).cast("int"))
