@@ -152,3 +152,20 @@ def test_normalised_word_jobs_on_stored_reports(spark, sf001):
             assert gw == w or abs(gs - sc) <= 1e-12
             count += 1
     assert count == len(got)
+
+
+def test_top_words_by_operator_on_stored_reports(spark, sf001):
+    from tallyframe.plans.words import incident_reports
+
+    reports = incident_reports(spark, sf001)
+    pdf = reports.select("report_id", "operator", "summary").toPandas().drop_duplicates("report_id")
+    per = {}
+    for op, s in zip(pdf["operator"], pdf["summary"]):
+        if op is not None and s is not None:
+            per.setdefault(op, Counter()).update(w for w in (norm(t) for t in TOKEN.findall(s)) if w)
+    expected = {}
+    for op, counter in per.items():
+        for i, (w, n) in enumerate(sorted(counter.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:10], 1):
+            expected[(op, i)] = (w, n)
+    got = {(r["operator"], r["rank"]): (r["word"], r["occurrences"]) for r in top_words_by_operator(reports).collect()}
+    assert got == expected
