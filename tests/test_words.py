@@ -169,3 +169,26 @@ def test_top_words_by_operator_on_stored_reports(spark, sf001):
             expected[(op, i)] = (w, n)
     got = {(r["operator"], r["rank"]): (r["word"], r["occurrences"]) for r in top_words_by_operator(reports).collect()}
     assert got == expected
+
+
+def test_near_duplicates_on_stored_reports(spark, sf001):
+    from tallyframe.plans.words import incident_reports
+
+    reports = incident_reports(spark, sf001)
+    pdf = reports.select("report_id", "summary").toPandas().drop_duplicates("report_id")
+    sets = {}
+    for rid, s in zip(pdf["report_id"], pdf["summary"]):
+        if s is not None:
+            words = {w for w in (norm(t) for t in TOKEN.findall(s)) if w}
+            if len(words) >= 5:
+                sets[rid] = words
+    expected = {}
+    for a, b in combinations(sorted(sets), 2):
+        small, large = sorted((len(sets[a]), len(sets[b])))
+        if small < 0.9 * large:
+            continue
+        j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        if j >= 0.9:
+            expected[(a, b)] = round(j, 12)
+    got = {(r["report_id_a"], r["report_id_b"]): round(r["jaccard"], 12) for r in near_duplicate_reports(reports).collect()}
+    assert got == expected
