@@ -41,7 +41,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     Characters that a cut splits are dropped.
     """
     cut = remove_repeats(docs, length=200)
-    whole = F.regexp_replace(F.decode(F.col("kept"), F.lit("UTF-8")), "�", "")
+    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     cut = cut.withColumn("text", F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(whole))
     return cut.where(r"text rlike '\\S'").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

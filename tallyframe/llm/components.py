@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.session import freeze
+from tallyframe.llm.staging import stored
 
 
 def _star(edges: DataFrame, large: bool) -> DataFrame:
@@ -31,8 +31,8 @@ def components(edges: DataFrame) -> DataFrame:
     Alternating large-star and small-star steps shrink every component to a star around its smallest node in a number
     of rounds that grows with the logarithm of the graph. A node's neighbours are aggregated, never gathered.
     """
-    edges = freeze(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .where("a <> b").distinct())
+    edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .where("a <> b").distinct(), "links")
     seen = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -40,4 +40,4 @@ def components(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 edges.select("b", "b").distinct())
         seen = state
-        edges = freeze(_star(_star(edges, large=True), large=False))
+        edges = stored(_star(_star(edges, large=True), large=False), "links")

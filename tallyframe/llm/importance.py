@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.ngram_ratio import buckets
 from tallyframe.llm.sharding import find_boundaries
+from tallyframe.llm.staging import stored
 from tallyframe.llm.text_batches import slices, word_bounds
-from tallyframe.session import freeze
 
 
 def resample(docs: DataFrame, ratio: np.ndarray, share: float, *, seed: int = 11, row_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -35,7 +35,7 @@ def resample(docs: DataFrame, ratio: np.ndarray, share: float, *, seed: int = 11
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 11) + 0.5) / float(1 << 53)
     weighed = docs.select(*kept, log_weight(text).alias("log_weight"))
-    weighed = freeze(weighed.withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform))))
+    weighed = stored(weighed.withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform))), "weights")
     # Draws as whole numbers in the same order, for counting.
     key = ((F.least(F.greatest("draw", F.lit(-1e9)), F.lit(1e9)) + 1e9) * (1 << 31)).cast("long")
     cut = find_boundaries(weighed.select(key.alias("key"), F.lit(1).cast("long").alias("size")), [1 - share])[0]

@@ -17,14 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.staging import stored
 from tallyframe.llm.text_batches import RangeHash, mix, slices
-from tallyframe.session import scratch_path
+
+
+def _inner(length: int) -> int:
+    """Bytes from its anchor on that every string holds."""
+    return -(-length * 3 // 4)
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(anchor, first start, last start): which starts of ``length``-byte strings each anchor stands for.
 
-    A string's anchor is the position of its first half with the least hash of the next 8 bytes, the leftmost of equals.
+    A string's anchor is the place in its first quarter with the least hash of the next 8 bytes, the leftmost of equals.
     """
     none = np.zeros(0, np.int64)
     starts = np.diff(offsets) - length + 1
@@ -35,8 +40,10 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     for i in range(8):
         part = np.frombuffer(padded.data, "<u8", (len(padded) - i) // 8, i)
         ahead[i::8] = part[: len(ahead[i::8])]
+    if (inner := _inner(length)) < 8:
+        ahead &= np.uint64((1 << 8 * inner) - 1)
     least = (mix(ahead) & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(ahead), dtype=np.uint64)
-    width, want = 1, length // 2 + 1
+    width, want = 1, length - inner + 1
     while width * 2 <= want:
         least, width = np.minimum(least[:-width], least[width:]), width * 2
     if want > width:
@@ -56,7 +63,7 @@ def _table(names: list[str], columns: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def _rank_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """One row per anchor: the rank of the half-length string there, and of all the bytes its starts reach."""
+    """One row per anchor: the rank of the bytes that all its strings hold, and of all the bytes they reach."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,7 +75,7 @@ def _rank_anchors(docs: DataFrame, length: int) -> DataFrame:
                     row = np.searchsorted(offsets, low, "right") - 1
                     yield _table(["key", "at", "span", "back", "rank", "reach"], [
                         keys[first + row], low - offsets[row], (high - low).astype(np.int32), (anchor - low).astype(np.int32),
-                        rank(anchor, anchor + length // 2), rank(low, high + length)])
+                        rank(anchor, anchor + _inner(length)), rank(low, high + length)])
 
     return docs.select("key", "text").mapInArrow(of, "key long, at long, span int, back int, rank long, reach long")
 
@@ -131,7 +138,6 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Da
     than ``length`` stay whole. Rows that repeat are copies of each other, so long ones lose everything. An empty table
     gives no rows. Input columns with the new names are replaced.
     """
-    spark = docs.sparkSession
     kept = [c for c in docs.columns if c not in (text, "n_bytes", "n_removed", "n_spans", "kept")]
     whole = docs.select(*(F.col(c).alias(f"_{i}") for i, c in enumerate(kept)), F.col(text).cast("binary").alias("text"))
     plain = [c for c, t in whole.dtypes if not t.startswith(("map", "variant"))]
@@ -140,21 +146,18 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Da
 
     # Anchors whose rank is unique stand for unique strings only.
     shared = anchors.groupBy("rank").count().where("count > 1").select("rank")
-    path = scratch_path(spark, "repeats")
-    anchors.join(shared, "rank", "left_semi").write.parquet(f"{path}/anchors")
-    anchors = spark.read.parquet(f"{path}/anchors")
+    anchors = stored(anchors.join(shared, "rank", "left_semi"), "anchors")
 
     # Where all that an anchor's strings reach is shared, every one of them is. Elsewhere they are ranked one by one.
     same = ["rank", "reach", "span", "back"]
     reaches = anchors.groupBy(*same).agg(F.count("*").alias("n"), F.min(F.struct("key", "at")).alias("one"))
     mixed = reaches.groupBy("rank").agg(F.min("n").alias("least")).where("least = 1").select("rank")
     parts = reaches.join(mixed, "rank", "left_semi").groupBy("one.key").agg(F.collect_list(F.struct("one.at", "span")).alias("parts"))
-    _rank_starts(whole.select("key", "text").join(parts, "key"), length).write.parquet(f"{path}/starts")
-    starts = spark.read.parquet(f"{path}/starts")
+    starts = stored(_rank_starts(whole.select("key", "text").join(parts, "key"), length), "starts")
     repeated = starts.groupBy("left", "right").count().where("count > 1").select("left", "right")
     single = starts.join(repeated, ["left", "right"], "left_semi").select("key", "at", F.lit(length).cast("long").alias("span"))
     runs = anchors.join(reaches.where("n > 1").select(*same), same, "left_semi").select("key", "at", (F.col("span") + length).cast("long").alias("span"))
-    gone = single.union(runs).groupBy("key").agg(F.collect_list(F.struct("at", "span")).alias("parts"))
+    gone = stored(single.union(runs).groupBy("key").agg(F.collect_list(F.struct("at", "span")).alias("parts")), "repeated")
 
     names = [f"_{i}" for i in range(len(kept))]
     fields = whole.select(*names).schema

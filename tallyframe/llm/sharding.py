@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.session import freeze
+from tallyframe.llm.staging import stored
 
 STEP_BITS = 8
 
@@ -85,7 +85,7 @@ def shard_by_size(rows: DataFrame, key: Column, size: Column, shards: int, *, pi
     Every shard is cut into ``pieces`` ranges that are sorted apart, so a shard may be far larger than one task. Rows
     with one key stay together; an empty table gives no rows. Columns ``shard`` and ``slot`` of the input are replaced.
     """
-    keyed = freeze(rows.select(key.alias("key"), size.cast("long").alias("size")))
+    keyed = stored(rows.select(key.alias("key"), size.cast("long").alias("size")), "keys")
     parts = shards * pieces
     cuts = find_boundaries(keyed, [j / parts for j in range(1, parts)], tolerance / shards)
     edges = np.array([c.key for c in cuts], np.uint64)

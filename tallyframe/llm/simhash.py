@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from tallyframe.llm.components import components
-from tallyframe.session import freeze
+from tallyframe.llm.staging import stored
 
 SEED = 42
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
@@ -131,7 +131,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     reachable over links, the row's own included. NULL, empty and blank texts have fingerprint 0 and are linked like
     others. Repeated rows stay repeated, other columns are ignored, and an empty table gives no rows.
     """
-    marked = freeze(fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", shingle_words))
+    marked = stored(fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", shingle_words), "fingerprints")
     groups = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("low"))
     joined = components(links(groups, max_bits))
     groups = groups.join(joined, groups.fingerprint == joined.node, "left").select(
