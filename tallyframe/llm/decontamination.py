@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.text_batches import LOWER, RangeHash, slices, word_bounds
 
-FEATURE_BITS = 12
+FEATURE_BITS = 11
 FEATURES = 1 << FEATURE_BITS
-DIMENSIONS = 64
+DIMENSIONS = 47
 PASSAGE = 32
 SCALES = (16, 32, 64)
 BLOCK = 4
@@ -46,6 +46,17 @@ def _pieces(row: np.ndarray, size: int) -> np.ndarray:
     return np.flatnonzero(place % size == 0)
 
 
+def _sums(table: np.ndarray, feature: np.ndarray, begin: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the table's rows over each piece of up to ``size`` words."""
+    table = np.concatenate([table, np.zeros((1, table.shape[1]), table.dtype)])
+    end = np.append(begin[1:], len(feature))
+    total = table[feature[begin]]
+    for i in range(1, size):
+        at = begin + i
+        total += table[np.where(at < end, feature[np.minimum(at, len(feature) - 1)], len(table) - 1)]
+    return total
+
+
 def inverse_frequency(docs: DataFrame) -> np.ndarray:
     """The inverse document frequency of each feature over all passages of the corpus."""
 
@@ -85,12 +96,12 @@ def latent_space(docs: DataFrame, weight: np.ndarray, seed: int = 5) -> np.ndarr
                 _, feature, row = _words(data, offsets)
                 if len(row):
                     begin = _pieces(row, PASSAGE)
-                    drawn = np.add.reduceat(weighted[feature], begin, axis=0)
                     number = np.repeat(np.arange(len(begin)), np.diff(np.append(begin, len(row))))
-                    order = np.argsort(feature.astype(np.int16), kind="stable")
-                    used = feature[order]
-                    edge = np.flatnonzero(np.concatenate([[True], used[1:] != used[:-1]]))
-                    total[used[edge]] += np.add.reduceat(drawn[number[order]], edge, axis=0)
+                    for first in range(0, len(begin), 256):
+                        own = slice(*np.searchsorted(number, [first, first + 256]))
+                        held = np.bincount((number[own] - first) * FEATURES + feature[own], minlength=256 * FEATURES)
+                        passages = held.reshape(256, FEATURES).astype(np.float32)
+                        total += passages.T @ (passages @ weighted)
         columns = [pa.array((total[:, i] * weight).astype(np.float32)) for i in range(DIMENSIONS + 1)]
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES)), *columns], ["feature", *names])
 
@@ -144,7 +155,7 @@ class Passages:
             made.words.append(word.tolist())
         for s in SCALES:
             if owners[s]:
-                made.vectors[s], made.owners[s] = _unit(np.array(vectors[s])), np.array(owners[s])
+                made.vectors[s], made.owners[s] = _unit(np.array(vectors[s], np.float32)), np.array(owners[s])
         return made
 
 
@@ -155,17 +166,20 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def _near(passages: Passages, space: np.ndarray, feature: np.ndarray, row: np.ndarray, cosine: float) -> Iterator[tuple[int, int]]:
     """(first word, passage) of windows whose latent vector is near a passage's."""
     begin = _pieces(row, BLOCK)
-    sums = np.zeros((len(begin) + 1, space.shape[1]))
-    np.cumsum(np.add.reduceat(space[feature], begin, axis=0), axis=0, dtype=np.float64, out=sums[1:])
+    blocks = np.concatenate([_sums(space, feature, begin, BLOCK), np.zeros((1, space.shape[1]), np.float32)])
     own = row[begin]
     new = np.searchsorted(own, own)
     row_end = np.searchsorted(own, own, "right")
     for scale, vectors in passages.vectors.items():
         at = np.flatnonzero((np.arange(len(own)) - new) % (scale // 4 // BLOCK) == 0)
-        for part in range(0, len(at), 4096):
-            a = at[part : part + 4096]
-            windows = _unit(sums[np.minimum(a + scale // BLOCK, row_end[a])] - sums[a]).astype(np.float32)
-            window, query = np.nonzero(windows @ vectors.T.astype(np.float32) >= cosine)
+        for part in range(0, len(at), 2048):
+            a = at[part : part + 2048]
+            windows = blocks[a]
+            for i in range(1, scale // BLOCK):
+                windows += blocks[np.where(a + i < row_end[a], a + i, len(blocks) - 1)]
+            length = np.sqrt(np.einsum("ij,ij->i", windows, windows))
+            near = np.flatnonzero(windows @ vectors.T >= cosine * np.maximum(length, 1e-9)[:, None])
+            window, query = np.divmod(near, len(vectors))
             yield from zip(begin[a[window]].tolist(), passages.owners[scale][query].tolist())
 
 
