@@ -54,7 +54,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens."""
-    return pack(docs.select("doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), capacity=2048, end_id=1)
+    return pack(docs.select("doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), capacity=2048, end_id=1)
 
 
 STAGES = [

@@ -135,6 +135,7 @@ class Passages:
 
     ids: list
     words: list[list[int]]
+    sets: list[set[int]] = field(default_factory=list)
     vectors: dict[int, np.ndarray] = field(default_factory=dict)
     owners: dict[int, np.ndarray] = field(default_factory=dict)
 
@@ -153,6 +154,7 @@ class Passages:
                 owners[scale].append(len(made.ids))
             made.ids.append(item_id)
             made.words.append(word.tolist())
+            made.sets.append(set(made.words[-1]))
         for s in SCALES:
             if owners[s]:
                 made.vectors[s], made.owners[s] = _unit(np.array(vectors[s], np.float32)), np.array(owners[s])
@@ -183,7 +185,7 @@ def _near(passages: Passages, space: np.ndarray, feature: np.ndarray, row: np.nd
             yield from zip(begin[a[window]].tolist(), passages.owners[scale][query].tolist())
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", cosine: float = 0.6, share: float = 0.8, share_with_answer: float = 0.6, answer_words: int = 5) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", cosine: float = 0.7, share: float = 0.8, share_with_answer: float = 0.6, answer_words: int = 5) -> DataFrame:
     """Add ``leaks`` to every row: an array of (item_id, share) of the benchmark passages that its text holds.
 
     ``benchmark`` has item_id and text. A passage is held if ``share`` of its words occur in order in a stretch of about
@@ -224,6 +226,8 @@ def _searcher(shared, returns, cosine: float, share: float, share_with_answer: f
                 own = passages.words[item]
                 low, high = np.searchsorted(row, row[at]), np.searchsorted(row, row[at], "right")
                 around = word[max(low, at - len(own)) : min(high, at + 2 * len(own))].tolist()
+                if len(passages.sets[item].difference(around)) > (1 - min(share, share_with_answer)) * len(own):
+                    continue  # too many words are missing, whatever their order
                 same = common_words(own, around) / len(own)
                 answer = own[-answer_words:]
                 if same >= share or same >= share_with_answer and any(around[i : i + len(answer)] == answer for i in range(len(around))):

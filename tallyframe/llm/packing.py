@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import base64
 import heapq
-import os
 import re
 from collections.abc import Iterator
 
@@ -12,9 +12,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
 GROUP_TOKENS = 1 << 21
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000
+
+#: How byte-level BPE vocabularies of this family split a text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class Encoder(dict):
@@ -27,11 +31,9 @@ class Encoder(dict):
     _words = re.compile(r" (?=\S)").split
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        with open(path, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.tokenizer = Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._forget()
 
     def _forget(self) -> None:
@@ -39,9 +41,10 @@ class Encoder(dict):
         self.new: list[str] = []
         self.ids, self.starts, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: str | tuple[str]) -> int:
+        """Number a new word; a text's first word comes as a tuple, as no space stands before it."""
         self[word] = at = len(self)
-        self.new.append(word)
+        self.new.append(" " + word if isinstance(word, str) else word[0])
         return at
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -51,9 +54,9 @@ class Encoder(dict):
         found = []
         for text in texts:
             first, *rest = self._words(text)
-            found.append(np.array([self[first], *[self[" " + w] for w in rest]]))
+            found.append(np.fromiter(map(self.__getitem__, [(first,), *rest]), np.int64, len(rest) + 1))
         if self.new:
-            new = [e.ids for e in self.tokenizer.encode_batch(self.new, add_special_tokens=False)]
+            new = [self.tokenizer.encode_ordinary(word) for word in self.new]
             sizes = np.fromiter(map(len, new), np.int64, len(new))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
@@ -104,6 +107,7 @@ def balance(lengths: list[int], capacity: int, linear: float = 1.0, quadratic: f
 def pack(docs: DataFrame, tokenizer: str, *, text: str = "text", capacity: int = 2048, end_id: int = 1) -> DataFrame:
     """Replace column ``text`` by one row per piece: start, length, ids, doc_tokens, sequence_id and offset.
 
+    ``tokenizer`` is the path of a byte-level BPE vocabulary as ranks (lines of a base64 token and its id).
     ``ids`` holds the piece's token ids as little-endian unsigned 32-bit numbers; each document ends with ``end_id``.
     Documents are packed in groups of about two million tokens as each task reads them, so nothing is shuffled and a
     group leaves less than one sequence of padding. Sequence ids are unique and the same whenever a task is run again.
