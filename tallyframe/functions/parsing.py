@@ -10,22 +10,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+# Patterns end in \z: $ would also match before a final line break.
 # Integer text: an optional minus sign, then digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # Money text as the landed sales files carry it: at most two decimals.
-MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 # Plain decimal text: digits with an optional fraction.
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A number with optional sign, fraction and exponent.
-FLOAT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+FLOAT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # The same, or one of the special values NaN, Infinity and -Infinity.
-FLOAT_OR_SPECIAL_PATTERN = r"^([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)$"
+FLOAT_OR_SPECIAL_PATTERN = r"^([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)\z"
 # One field of a comma-separated line: a double-quoted field (with "" for a
 # quote inside) or a run of non-comma characters, followed by its comma.
-CSV_FIELD_PATTERN = r'("(?:[^"]|"")*"|[^,]*),'
-QUOTED_FIELD_PATTERN = r'(?s)^"(?:[^"]|"")*"$'
-QUARTER_PATTERN = r"^Q([1-4]) ([0-9]{4})$"
-FOUR_DIGIT_YEAR_PATTERN = r"^[0-9]{4}$"
+CSV_FIELD_PATTERN = r'("(?:[^"]|"")*+"|[^,]*),'
+QUOTED_FIELD_PATTERN = r'(?s)^"(?:[^"]|"")*+"\z'
+QUARTER_PATTERN = r"^Q([1-4]) ([0-9]{4})\z"
+FOUR_DIGIT_YEAR_PATTERN = r"^[0-9]{4}\z"
 
 
 def typed_if(text: Column, pattern: str, dtype: DataType | str) -> Column:

@@ -436,10 +436,10 @@ def yoy_revenue_growth_by_country(current: DataFrame) -> DataFrame:
     )
     prior = yearly.select(
         F.col("retailer_country").alias("_c"),
-        F.lpad((F.col("year").cast("int") + 1).cast("string"), 4, "0").alias("_y"),
+        (F.col("year").cast("int") + 1).alias("_y"),
         F.col("total_revenue").alias("prior_revenue"),
     )
-    cond = yearly["retailer_country"].eqNullSafe(prior["_c"]) & (yearly["year"] == prior["_y"])
+    cond = yearly["retailer_country"].eqNullSafe(prior["_c"]) & (yearly["year"].cast("int") == prior["_y"])
     out = yearly.join(prior, cond, "left")
     growth = F.when(
         F.col("prior_revenue").isNotNull() & (F.col("prior_revenue") != 0),

@@ -106,13 +106,18 @@ def merge_landing_into_sales(current: DataFrame, loaded: DataFrame) -> DataFrame
     return merged.select(*MERGED_COLUMNS)
 
 
+def _with_partition(rows: DataFrame) -> DataFrame:
+    """Add the partition value: Spark would store an empty quarter in the partition of the NULL ones."""
+    return rows.withColumn("quarter_key", F.coalesce(F.concat(F.lit("is "), "quarter"), F.lit("null")))
+
+
 def create_merged_table(current: DataFrame, table_path: str) -> None:
     """Start the merged sales table at ``table_path`` from current sales rows.
 
-    The table is partitioned by ``quarter`` (part of the sales key), so a
-    merge touches only the quarters its landed lines belong to.
+    The table is partitioned by quarter (part of the sales key), so a merge
+    touches only the quarters its landed lines belong to.
     """
-    table_candidates(current).write.mode("errorifexists").partitionBy("quarter").parquet(table_path)
+    _with_partition(table_candidates(current)).write.mode("errorifexists").partitionBy("quarter_key").parquet(table_path)
 
 
 def read_merged_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -129,9 +134,9 @@ def merge_into_table(spark: SparkSession, table_path: str, landing_raw: DataFram
     Running the same landing files again changes nothing.
     """
     landed = landing_candidates(loaded_with_arrival(landing_raw))
-    quarters = landed.select("quarter").distinct()
-    existing = read_merged_table(spark, table_path)
-    touched = existing.join(quarters, existing["quarter"].eqNullSafe(quarters["quarter"]), "left_semi")
+    quarters = _with_partition(landed).select("quarter_key").distinct()
+    existing = spark.read.schema(StructType([*MERGED_SCHEMA, StructField("quarter_key", StringType())])).parquet(table_path)
+    touched = existing.join(quarters, "quarter_key", "left_semi").select(*MERGED_COLUMNS)
     candidates = touched.unionByName(landed).withColumn(
         "_origin_rank", F.when(F.col("origin") == "landing", 1).otherwise(0)
     )
@@ -139,9 +144,9 @@ def merge_into_table(spark: SparkSession, table_path: str, landing_raw: DataFram
         latest_per_key(candidates, SALES_KEY, ["version_at", "_origin_rank", "file_name", "line_no"]).select(*MERGED_COLUMNS)
     )
     (
-        merged.write.mode("overwrite")
+        _with_partition(merged).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("quarter")
+        .partitionBy("quarter_key")
         .parquet(table_path)
     )
     return read_merged_table(spark, table_path)

@@ -73,7 +73,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     eleven typed fields and ``reason`` (NULL for a clean line, else
     ``blank``, ``field_count`` or ``bad_number``).
     """
-    clean = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), "\r$", "")
+    clean = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), r"\r\z", "")
     staged = lines.withColumn("clean", clean).withColumn("is_header", F.col("clean") == F.lit(SALES_HEADER))
     staged = staged.withColumn("_fields", split_csv(F.col("clean")))
     width_ok = F.size("_fields") == 11

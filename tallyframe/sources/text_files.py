@@ -43,10 +43,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_sales(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """The eleven-field sales table from comma-separated files.
 
-    Double quotes group a field holding a comma. A value that does not parse
+    Double quotes group a field holding a comma; a doubled quote inside stands for one. A value that does not parse
     (``bad`` as a quantity) reads as NULL and the rest of the row is kept.
     """
-    return spark.read.csv(path, schema=SALES_SCHEMA, header=header, mode="PERMISSIVE", emptyValue="")
+    return spark.read.csv(path, schema=SALES_SCHEMA, header=header, mode="PERMISSIVE", emptyValue="", escape='"')
 
 
 def read_campaign(spark: SparkSession, path: str) -> DataFrame:
