@@ -111,7 +111,7 @@ class ContextTrees:
 def train(labelled: DataFrame, *, docs_per_language: int = 400, least_seen: int = 4) -> ContextTrees | None:
     """Learn from the whole texts of at most ``docs_per_language`` rows (doc_id, text, lang) of each language.
 
-    The rows with the least hash of doc_id are taken. Rows with a NULL text or lang teach nothing; without any other
+    The rows with the least hash of doc_id are taken; their ids, a few hundred for each language, go to every task. Rows with a NULL text or lang teach nothing; without any other
     row the result is None.
     """
     usable = labelled.where("text is not null and lang is not null").select("doc_id", "lang", F.lower("text").alias("text"))
@@ -130,7 +130,7 @@ def train(labelled: DataFrame, *, docs_per_language: int = 400, least_seen: int
                 key, n = np.unique(key, return_counts=True)
                 yield pa.RecordBatch.from_arrays([names.dictionary.take(pa.array(key >> 32)), pa.array(key & 0xFFFFFFFF), pa.array(n)], ["lang", "gram", "n"])
 
-    counted = usable.join(chosen, ["doc_id", "lang"], "left_semi").select("lang", "text").mapInArrow(grams, "lang string, gram long, n long")
+    counted = usable.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("lang", "text").mapInArrow(grams, "lang string, gram long, n long")
     counts = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     return ContextTrees.freeze(counts, least_seen) if len(counts) else None
 

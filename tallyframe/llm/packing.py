@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tiktoken import Encoding
 
 GROUP_TOKENS = 1 << 21
-CACHED_WORDS = 800_000
+CACHED_WORDS = 250_000
 
 #: How byte-level BPE vocabularies of this family split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
