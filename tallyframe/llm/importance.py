@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +24,13 @@ def resample(docs: DataFrame, ratio: np.ndarray, share: float, *, seed: int = 11
     """
     kept = [c for c in docs.columns if c not in (text, "log_weight", "draw")]
 
-    @F.pandas_udf("double")
-    def log_weight(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def log_weight(texts: pa.Array) -> pa.Array:
         found = []
-        for first, end, data, offsets in slices(pa.array(texts, pa.string())):
+        for first, end, data, offsets in slices(texts):
             bucket, row = buckets(data, *word_bounds(data, offsets))
             found.append(np.bincount(row, ratio[bucket], end - first))
-        return pd.Series(np.concatenate(found) if found else np.zeros(0))
+        return pa.array(np.concatenate(found) if found else np.zeros(0))
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 11) + 0.5) / float(1 << 53)
     weighed = docs.select(*kept, log_weight(text).alias("log_weight"))

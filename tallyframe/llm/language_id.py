@@ -147,15 +147,15 @@ def identify(docs: DataFrame, trees: ContextTrees | None, text: str = "text") ->
         return docs.select(*kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def judge(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("lang_pred string, score double")
+    def judge(texts: pa.Array) -> pa.Array:
         trees, names, scores = shared.value, [], []
-        for _, _, data, offsets in slices(pa.array(texts, pa.string())):
+        for _, _, data, offsets in slices(texts):
             bits = trees.code_lengths(data, offsets)
             best = bits.argmin(1)
             names.extend(np.array(trees.languages, object)[best])
             scores.extend(1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1))
-        return pd.DataFrame({"lang_pred": names, "score": scores})
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     judged = docs.select(*kept, has_letter.alias("_letters"), judge(F.lower(text)).alias("_found"))

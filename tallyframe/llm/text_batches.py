@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -50,7 +50,7 @@ class RangeHash:
     def __init__(self, data: np.ndarray):
         cls = type(self)
         if len(cls._powers) <= len(data):
-            size = max(len(data) + 1, SLICE_BYTES + (1 << 18))
+            size = max(len(data) + 1, SLICE_BYTES + (1 << 17))
             for name, base in (("_powers", BASE), ("_inverse", pow(BASE, -1, 1 << 64))):
                 steps = np.full(size, base, np.uint64)
                 steps[0] = 1
