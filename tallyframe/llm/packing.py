@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 
-GROUP_TOKENS = 1 << 21
+GROUP_TOKENS = 1 << 20
 CACHED_WORDS = 250_000
 
 #: How byte-level BPE vocabularies of this family split a text before merging bytes.
@@ -109,7 +109,7 @@ def pack(docs: DataFrame, tokenizer: str, *, text: str = "text", capacity: int =
 
     ``tokenizer`` is the path of a byte-level BPE vocabulary as ranks (lines of a base64 token and its id).
     ``ids`` holds the piece's token ids as little-endian unsigned 32-bit numbers; each document ends with ``end_id``.
-    Documents are packed in groups of about two million tokens as each task reads them, so nothing is shuffled and a
+    Documents are packed in groups of about a million tokens as each task reads them, so nothing is shuffled and a
     group leaves less than one sequence of padding. Sequence ids are unique and the same whenever a task is run again.
     A NULL text counts as empty; repeated rows are packed each; an empty table gives no rows. Input columns with the
     new names are replaced.
