@@ -11,7 +11,7 @@ files changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -163,6 +163,29 @@ def landing_volume_by_arrival_hour(raw: DataFrame) -> DataFrame:
     )
 
 
+def sales_landing_delivery_report(raw: DataFrame) -> DataFrame:
+    """Every delivery of every landed file: its number, arrival window and distinct lines.
+
+    A row that arrives more than an hour after the one before it in its file
+    starts a new delivery. A line that
+    was captured twice counts once.
+    """
+    arrivals = raw.select("file_name", "arrived_at").distinct()
+    in_file = Window.partitionBy("file_name").orderBy("arrived_at")
+    gap = F.unix_micros("arrived_at") - F.unix_micros(F.lag("arrived_at").over(in_file))
+    marked = arrivals.withColumn("_new", F.coalesce((gap > 3_600_000_000).cast("int"), F.lit(1)))
+    numbered = marked.withColumn("delivery_no", F.sum("_new").over(in_file).cast("int")).drop("_new")
+    return raw.join(numbered, ["file_name", "arrived_at"]).groupBy("file_name", "delivery_no").agg(
+        F.min("arrived_at").alias("first_arrival"),
+        F.max("arrived_at").alias("last_arrival"),
+        F.count_distinct("line_no").alias("lines"),
+    )
+
+
+def sales_landing_delivery_report_job(spark, data_dir):
+    return sales_landing_delivery_report(read_table(spark, data_dir, "sales_landing"))
+
+
 def merge_landing_into_sales_job(spark, data_dir):
     from tallyframe.plans.current_sales import current_sales, retail_sales
 
