@@ -1,63 +1,23 @@
-"""Frequent items in bounded memory (Misra-Gries summaries).
-
-Each task keeps at most ``capacity`` counters while it scans its tokens in
-Arrow batches; when a batch pushes it over, every counter drops by the
-(capacity + 1)-th largest count and the non-positive ones go. Every
-estimate undercounts by at most ``N_task / (capacity + 1)``. The per-task
-summaries are merged by a Spark aggregation (summing); errors add up to at
-most ``N / (capacity + 1)`` over all ``N`` tokens.
-
-A word whose true share is at least ``support`` is then reported when its
-estimate is at least ``support - 1 / (capacity + 1)`` of ``N``; with
-``capacity >= 2 / support`` no reported word falls below half the support,
-and every estimate is within ``N / (capacity + 1)`` of the truth.
-"""
+"""Frequent items in bounded memory."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Ship this module's code with the task functions, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SUMMARY_SCHEMA = "word string, estimate long, total long"
-
-
-def summarize_partition(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one task's ``word`` column, plus its token total."""
-    counters = pd.Series(dtype="int64")
-    total = 0
-    for batch in batches:
-        words = batch["word"].dropna()
-        total += len(words)
-        counters = counters.add(words.value_counts(), fill_value=0).astype("int64")
-        if len(counters) > capacity:
-            cut = counters.nlargest(capacity + 1).iloc[-1]
-            counters = counters - cut
-            counters = counters[counters > 0]
-    out = pd.DataFrame({"word": counters.index.astype(object), "estimate": counters.values.astype("int64")})
-    out["total"] = 0
-    yield pd.concat([out, pd.DataFrame({"word": [None], "estimate": [0], "total": [total]})], ignore_index=True)
-
-
-def heavy_hitters(words: DataFrame, support: float = 0.001, capacity: int = 3999) -> DataFrame:
-    """Words making up at least ``support`` of all tokens, with estimated counts."""
-    if capacity + 1 < 2.0 / support:
-        raise ValueError("capacity must be at least 2 / support - 1")
 
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return summarize_partition(batches, capacity)
+def heavy_hitters(words: DataFrame, support: float = 0.001) -> DataFrame:
+    """Words making up at least ``support`` of all tokens, with estimated counts.
 
-    summaries = words.select("word").mapInPandas(summarize, SUMMARY_SCHEMA)
-    merged = summaries.groupBy("word").agg(F.sum("estimate").alias("estimate"), F.sum("total").alias("total"))
-    n = merged.where(F.col("word").isNull()).select(F.sum("total")).scalar()
-    threshold = (F.lit(support) - F.lit(1.0 / (capacity + 1))) * n
-    return merged.where(F.col("word").isNotNull() & (F.col("estimate") >= threshold)).select(
-        "word", F.col("estimate").alias("estimated_count")
+    Spark's frequent-items sketch never estimates a tracked word too low, and at
+    this size too high by at most a quarter of ``support`` of all tokens. So no
+    word with the support is missed, and none below three quarters of it appears.
+    """
+    most = ceil(2 / support)
+    found = words.where(F.col("word").isNotNull()).agg(
+        F.count("word").alias("total"), F.expr(f"approx_top_k(word, {most}, {ceil(10.5 / support)})").alias("top")
     )
+    items = found.select("total", F.inline("top").alias("word", "estimated_count"))
+    return items.where(F.col("estimated_count") >= support * F.col("total")).select("word", "estimated_count")

@@ -12,8 +12,8 @@ To find the value at rank r of a key holding n values:
 3. a running count over the band's distinct values (a few per key) finds
    the value whose cumulative count first reaches r.
 
-Keys with few values (at most ``small``) skip the sketch: all their values
-are band values, so their walk is exact and bounded by ``small`` cells.
+A key with no more values than the sketch can tell apart (``accuracy``) has
+its least and greatest value as its band.
 
 The result is exact. If a large key's target rank is not inside its band
 (the sketch bound failed), that key is answered by the range-partitioned
@@ -49,14 +49,12 @@ def order_statistics(
     targets: dict[str, Target],
     count_name: str = "_n",
     extra: Sequence[Column] = (),
-    accuracy: int = 100_000,
-    small: int | None = None,
+    accuracy: int = 1_000,
 ) -> DataFrame:
     """Per key: ``count_name`` (n), ``extra`` aggregates and each target's exact value.
 
     NULL values must be removed by the caller; NaN is not supported.
     """
-    small = small if small is not None else 4 * accuracy
     width = 2.0 / accuracy
     names = sorted(targets, key=lambda n: targets[n][0])
     probs = [q for n in names for q in (max(0.0, targets[n][0] - width), min(1.0, targets[n][0] + width))]
@@ -85,7 +83,7 @@ def order_statistics(
     )
     joined = df.select(*keys, value).join(bounds, _match(df, bounds, keys, "_k_"), "inner")
     v = F.col(value)
-    in_band = F.col("_kn") <= small
+    in_band = F.col("_kn") <= accuracy
     for n in names:
         in_band = in_band | v.between(F.col(f"_lo_{n}"), F.col(f"_hi_{n}"))
     # A value outside every band sorts as its gap: just after the highest band

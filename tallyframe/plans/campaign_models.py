@@ -58,40 +58,40 @@ def _nearest(z: list[str], centres: list[list[float]]) -> Column:
     return best
 
 
-def campaign_segments(calls: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 300, attempts: int = 5) -> DataFrame:
+def campaign_segments(calls: DataFrame, k: int = 4, seed: int = 7, attempts: int = 5) -> DataFrame:
     """Assign every call to one of ``k`` k-means segments; ``call_id, segment``.
 
-    If a start leaves a segment empty or does not settle within
-    ``max_rounds`` Lloyd steps, the next seed is tried.
+    If a start leaves a segment empty, the next seed is tried.
     """
     z = [f"z_{f}" for f in SEGMENT_FEATURES]
     data = freeze(standardize(calls.select("call_id", *SEGMENT_FEATURES), SEGMENT_FEATURES).select("call_id", *z))
     for attempt in range(attempts):
-        assigned = _lloyd(data, z, k, seed + attempt, max_rounds)
+        assigned = _lloyd(data, z, k, seed + attempt)
         if assigned is not None:
             return assigned.select("call_id", F.col("segment").cast("int"))
     raise RuntimeError(f"k-means left a segment empty in {attempts} starts; choose a smaller k")
 
 
-def _lloyd(data: DataFrame, z: list[str], k: int, seed: int, max_rounds: int) -> DataFrame | None:
-    """k-means|| start, then Lloyd steps until the assignment no longer changes."""
+def _lloyd(data: DataFrame, z: list[str], k: int, seed: int) -> DataFrame | None:
+    """k-means|| start, then Lloyd steps until no call changes its segment.
+
+    Means depend in their last digits on the order in which rows arrive, so
+    equal centres are not waited for.
+    """
     vec = VectorAssembler(inputCols=z, outputCol="features").transform(data)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     if len(centres) < k:
         return None
-    assigned = data.withColumn("segment", _nearest(z, centres))
-    for _ in range(max_rounds):
-        means = assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in z]).collect()
-        new = {int(r["segment"]): [float(r[c]) for c in z] for r in means}
-        if len(new) < k:
+    assigned = freeze(data.withColumn("segment", _nearest(z, centres)))
+    while True:
+        means = {r["segment"]: [float(r[c]) for c in z] for r in assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in z]).collect()}
+        if len(means) < k:
             return None
-        new_centres = [new[i] for i in range(k)]
-        if new_centres == centres:
+        moved = freeze(assigned.withColumn("next", _nearest(z, [means[i] for i in range(k)])))
+        if moved.where("next <> segment").isEmpty():
             return assigned
-        centres = new_centres
-        assigned = freeze(data.withColumn("segment", _nearest(z, centres)))
-    return None
+        assigned = moved.drop("segment").withColumnRenamed("next", "segment")
 
 
 def subscription_pipeline() -> Pipeline:

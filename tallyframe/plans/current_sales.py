@@ -131,12 +131,14 @@ def sales_quality_profile(sales: DataFrame) -> DataFrame:
     The table is unpivoted to ``(column_name, value)`` cells and counted per
     distinct cell first (partial aggregation collapses repeated values on
     every executor), then per column. NaN counts as one value; ``-0.0`` and
-    ``0.0`` are one value.
+    ``0.0`` are one value; timestamps are told apart as instants. An empty
+    table gives a row of zeros for each column.
     """
     doubles = {f.name for f in sales.schema.fields if f.dataType.typeName() in ("double", "float")}
+    instants = {f.name for f in sales.schema.fields if f.dataType.typeName() == "timestamp"}
     cells = []
     for c in sales.columns:
-        value = (F.col(c) + F.lit(0.0)) if c in doubles else F.col(c)
+        value = (F.col(c) + F.lit(0.0)) if c in doubles else F.unix_micros(c) if c in instants else F.col(c)
         is_nan = F.isnan(F.col(c)) if c in doubles else F.lit(False)
         cells.append(
             F.struct(F.lit(c).alias("column_name"), value.cast("string").alias("value"), F.coalesce(is_nan, F.lit(False)).alias("is_nan"))
@@ -145,7 +147,10 @@ def sales_quality_profile(sales: DataFrame) -> DataFrame:
     per_value = exploded.groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("n"), F.max(F.col("is_nan").cast("int")).alias("is_nan")
     )
-    return per_value.groupBy("column_name").agg(
+    every_column = sales.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, sales.columns))), F.lit(None).cast("string"), F.lit(0), F.lit(0)
+    )
+    return per_value.union(every_column).groupBy("column_name").agg(
         F.sum("n").cast("long").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("nulls"),
         F.coalesce(F.sum(F.when(F.col("is_nan") == 1, F.col("n"))), F.lit(0)).cast("long").alias("nans"),

@@ -7,11 +7,16 @@ and publishes its result table after each micro-batch with
 committed batch: no file is lost or read twice, and a replayed batch
 rewrites the same output.
 
-Aggregating jobs keep one state row per result key (country, product,
-month, word...), the size of the result, not of the input. Small results are
-republished whole after each batch (``complete`` mode); the word count, whose
-vocabulary can be large, writes only the changed words (``update`` mode). The landing ingest is stateless per batch and
-appends one output folder per batch id.
+Jobs over landed sales files follow corrections: a file may be delivered again,
+and each of its lines then counts as the latest delivery has it. They keep the
+winning version of every line under the checkpoint location, in folders by file
+bucket, and work on the lines that a batch changes. Totals are carried from
+batch to batch, so a batch costs what it brings and not what came before.
+
+The other aggregating jobs keep one state row per result key (month, word, hour
+and file). Small results are republished whole after each batch (``complete``
+mode); the word count, whose vocabulary can be large, writes only the changed
+words (``update`` mode).
 """
 
 from __future__ import annotations
@@ -19,10 +24,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from tallyframe.functions.words import tokens
 from tallyframe.operators.grouped import top_by_group
@@ -91,9 +96,9 @@ def _replace(path: str, shape: Callable[[DataFrame], DataFrame] | None = None) -
 # Landing ingest ------------------------------------------------------------------
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+def _existing(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
 
@@ -102,38 +107,63 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
 # batch against earlier batches reads only the buckets of its own files.
 FILE_BUCKETS = 64
 
+CHANGES_SCHEMA = StructType(
+    [
+        *LANDING_SCHEMA.fields,
+        StructField("replaces", BooleanType()),
+        StructField("old_line", StringType()),
+        StructField("batch_id", LongType()),
+        StructField("file_bucket", IntegerType()),
+    ]
+)
 
-def _file_bucket():
-    return F.pmod(F.xxhash64("file_name"), F.lit(FILE_BUCKETS)).cast("int")
 
+def _same_line(left: DataFrame, right: DataFrame) -> Column:
+    return left["file_name"].eqNullSafe(right["file_name"]) & left["line_no"].eqNullSafe(right["line_no"])
 
-def ingest_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str) -> None:
-    """Load one micro-batch of landed lines into the table and the quarantine.
 
-    Lines already loaded by an earlier batch (a redelivered file) are
-    skipped: the batch is anti-joined against the keys stored for its files,
-    reading only their hash buckets. The batch writes its own
-    ``batch_id=<n>`` folder, replaced if the batch is replayed, so a replay
-    never duplicates rows.
+def line_changes(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """The landed lines whose latest delivery is in this batch, with the line that each replaces.
+
+    ``path`` keeps them for later batches, in a ``batch_id=<n>`` folder that a
+    replayed batch writes again. A copy that is no later than what is stored
+    changes nothing. ``replaces`` tells a new line from one that had an earlier
+    version, ``old_line``.
     """
     spark = batch.sparkSession
-    parsed = classify_lines(latest_delivery(batch)).where(~F.col("is_header")).withColumn("file_bucket", _file_bucket())
-    parsed = parsed.persist()
-    try:
-        buckets = [r[0] for r in parsed.select("file_bucket").distinct().collect()]
-        for path, rows in (
-            (table_path, parsed.where(F.col("country").isNotNull()).select(*LOADED_COLUMNS, "file_bucket")),
-            (quarantine_path, parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS, "file_bucket")),
-        ):
-            seen = _existing(spark, path)
-            if seen is not None:
-                earlier = seen.where((F.col("batch_id") < batch_id) & F.col("file_bucket").isin(buckets)).select(
-                    "file_name", "line_no"
-                )
-                rows = rows.join(earlier, ["file_name", "line_no"], "left_anti")
-            rows.write.mode("overwrite").partitionBy("file_bucket").parquet(f"{path}/batch_id={batch_id}")
-    finally:
-        parsed.unpersist()
+    bucket = F.pmod(F.xxhash64("file_name"), F.lit(FILE_BUCKETS)).cast("int")
+    lines = latest_delivery(batch).withColumn("file_bucket", bucket)
+    stored = _existing(spark, path, CHANGES_SCHEMA)
+    if stored is None:
+        lines = lines.withColumns({"replaces": F.lit(False), "old_line": F.lit(None).cast("string")})
+    else:
+        buckets = [r[0] for r in batch.select(bucket.alias("b")).distinct().collect()]
+        earlier = stored.where((F.col("batch_id") < batch_id) & F.col("file_bucket").isin(buckets))
+        known = latest_delivery(earlier).withColumn("found", F.lit(True))
+        version = lambda df: F.struct(df["arrived_at"], df["line"])
+        lines = (
+            lines.join(known, _same_line(lines, known), "left")
+            .where(known["found"].isNull() | (version(lines) > version(known)))
+            .select(*[lines[c] for c in lines.columns], known["found"].isNotNull().alias("replaces"), known["line"].alias("old_line"))
+        )
+    folder = f"{path}/batch_id={batch_id}"
+    lines.hint("rebalance", "file_bucket").write.mode("overwrite").partitionBy("file_bucket").parquet(folder)
+    return spark.read.schema(CHANGES_SCHEMA).option("basePath", path).parquet(folder)
+
+
+def ingest_batch(batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str, lines_path: str) -> None:
+    """Load one micro-batch of landed lines into the table and the quarantine.
+
+    Each gets a ``batch_id=<n>`` folder of its own, replaced if the batch is
+    replayed. A line that replaces an earlier version is written to both, with
+    its fields NULL where it does not belong, so that readers drop the earlier
+    version. Read either with :func:`read_ingested`.
+    """
+    parsed = classify_lines(line_changes(batch, batch_id, lines_path))
+    data = ~F.coalesce("is_header", F.lit(False))
+    for path, mark, columns in ((table_path, "country", LOADED_COLUMNS), (quarantine_path, "reason", QUARANTINE_COLUMNS)):
+        rows = parsed.withColumn(mark, F.when(data, F.col(mark))).where(F.col(mark).isNotNull() | F.col("replaces"))
+        rows.select(*columns, "replaces").write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def start_landing_ingest(
@@ -149,75 +179,98 @@ def start_landing_ingest(
     stream = file_stream(spark, source, LANDING_SCHEMA, max_files_per_trigger)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, table_path, quarantine_path)
+        ingest_batch(batch, batch_id, table_path, quarantine_path, f"{checkpoint}/lines")
 
     return _run(stream, "append", checkpoint, publish, once)
 
 
 def read_ingested(spark: SparkSession, path: str, columns: list[str] = LOADED_COLUMNS) -> DataFrame:
-    """The ingested table without its batch folders."""
-    return spark.read.parquet(path).select(*columns)
-
+    """The ingested table, or with ``QUARANTINE_COLUMNS`` the quarantine, without replaced lines."""
+    stored = spark.read.parquet(path)
+    later = stored.where("replaces").select("file_name", "line_no", F.col("batch_id").alias("later"))
+    current = stored.join(later, _same_line(stored, later) & (later["later"] > stored["batch_id"]), "left_anti")
+    return current.where(F.col("reason" if "reason" in columns else "country").isNotNull()).select(*columns)
+
+
+# Running totals of landed sales ------------------------------------------------------
+
+SUMS = {
+    "lines": "long",
+    "revenues": "long",
+    "revenue": "decimal(28,2)",
+    "priced": "long",
+    "priced_revenue": "decimal(28,2)",
+    "priced_quantity": "double",
+}
+
+
+def _changed_sums(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """What a batch's lines add to each key's sums, less what the lines they replace had added."""
+    old = changes.where("replaces").select(F.col("old_line").alias("line"), F.lit(-1).alias("sign"))
+    lines = classify_lines(changes.select("line", F.lit(1).alias("sign")).union(old))
+    lines = lines.where(~F.col("is_header") & F.col("country").isNotNull())
+    signed = lambda value, where: F.sum(F.when(where, F.when(F.col("sign") > 0, value).otherwise(-value)))
+    revenue, quantity, one = F.col("revenue"), F.col("quantity"), F.lit(1)
+    both = revenue.isNotNull() & quantity.isNotNull()
+    return lines.groupBy(*keys).agg(
+        F.sum("sign").alias("lines"),
+        signed(one, revenue.isNotNull()).alias("revenues"),
+        signed(revenue, revenue.isNotNull()).alias("revenue"),
+        signed(one, both).alias("priced"),
+        signed(revenue, both).alias("priced_revenue"),
+        signed(quantity, both).alias("priced_quantity"),
+    )
 
-# Streaming aggregates -----------------------------------------------------------------
 
+def _run_totals(stream: DataFrame, keys: list[str], result_path: str, checkpoint: str, shape, once: bool) -> StreamingQuery:
+    """Carry the sums per key from batch to batch and publish ``shape`` of them after each."""
+    spark, path = stream.sparkSession, f"{checkpoint}/totals"
+    schema = ", ".join(f"{name} {kind}" for name, kind in (dict.fromkeys(keys, "string") | SUMS | {"batch_id": "long"}).items())
 
-def _loaded_lines(stream: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
-    """De-duplicated, typed landed lines of a landing stream.
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        sums = _changed_sums(line_changes(batch, batch_id, f"{checkpoint}/lines"), keys)
+        stored = _existing(spark, path, schema)
+        if stored is not None:
+            last = stored.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+            sums = sums.union(stored.where(F.col("batch_id") == last).drop("batch_id")) if last is not None else sums
+        totals = sums.groupBy(*keys).agg(*[F.sum(n).cast(t).alias(n) for n, t in SUMS.items()]).where("lines > 0")
+        totals.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        shape(spark.read.parquet(f"{path}/batch_id={batch_id}")).write.mode("overwrite").parquet(result_path)
 
-    By default every (file_name, line_no) ever seen is kept in the state
-    store, so a redelivery counts once however late it comes (use the
-    RocksDB state store for large key sets). With ``redelivery_horizon``
-    (for example ``"30 days"``) only keys younger than that, by arrival
-    time, are kept: state stays bounded, and a copy arriving later than the
-    horizon would count again.
-    """
-    if redelivery_horizon:
-        unique = stream.withWatermark("arrived_at", redelivery_horizon).dropDuplicatesWithinWatermark(["file_name", "line_no"])
-    else:
-        unique = stream.dropDuplicates(["file_name", "line_no"])
-    return classify_lines(unique).where(~F.col("is_header") & F.col("country").isNotNull())
+    return _run(stream, "append", checkpoint, publish, once)
 
 
-def start_revenue_by_country(spark, source, result_path, checkpoint, once=True, max_files_per_trigger=None, redelivery_horizon=None):
-    """Running exact revenue per country; a redelivered file counts once."""
-    lines = _loaded_lines(file_stream(spark, source, LANDING_SCHEMA, max_files_per_trigger), redelivery_horizon)
-    totals = lines.where(F.col("revenue").isNotNull()).groupBy("country").agg(F.sum("revenue").alias("total_revenue"))
-    return _run(totals, "complete", checkpoint, _replace(result_path), once)
+def start_revenue_by_country(spark, source, result_path, checkpoint, once=True, max_files_per_trigger=None):
+    """Running exact revenue per country; a redelivered file counts once, as delivered last."""
 
+    def shape(totals: DataFrame) -> DataFrame:
+        return totals.where("revenues > 0").select("country", F.col("revenue").alias("total_revenue"))
 
-def _price_sums(lines: DataFrame) -> DataFrame:
-    both = F.col("revenue").isNotNull() & F.col("quantity").isNotNull()
-    return lines.groupBy("country", "product").agg(
-        F.sum(F.when(both, F.col("revenue"))).alias("rev"),
-        F.sum(F.when(both, F.col("quantity"))).alias("qty"),
-    )
+    return _run_totals(file_stream(spark, source, LANDING_SCHEMA, max_files_per_trigger), ["country"], result_path, checkpoint, shape, once)
 
 
-def _prices(sums: DataFrame) -> DataFrame:
-    return sums.select(
-        "country", "product", F.try_divide(F.col("rev").cast("double"), F.col("qty").cast("double")).alias("avg_price")
-    )
+def _prices(totals: DataFrame) -> DataFrame:
+    price = F.try_divide(F.col("priced_revenue").cast("double"), F.col("priced_quantity"))
+    return totals.select("country", "product", F.when(F.col("priced") > 0, price).alias("avg_price"))
 
 
-def start_avg_price_by_country_product(spark, source, result_path, checkpoint, once=True, max_files_per_trigger=None, redelivery_horizon=None):
+def start_avg_price_by_country_product(spark, source, result_path, checkpoint, once=True, max_files_per_trigger=None):
     """Running quantity-weighted average price per country and product."""
-    lines = _loaded_lines(file_stream(spark, source, LANDING_SCHEMA, max_files_per_trigger), redelivery_horizon)
-    return _run(_price_sums(lines), "complete", checkpoint, _replace(result_path, _prices), once)
+    stream = file_stream(spark, source, LANDING_SCHEMA, max_files_per_trigger)
+    return _run_totals(stream, ["country", "product"], result_path, checkpoint, _prices, once)
 
 
-def start_priciest_market(spark, source, result_path, checkpoint, once=True, max_files_per_trigger=None, redelivery_horizon=None):
-    """Keep the priciest country per product current.
+def start_priciest_market(spark, source, result_path, checkpoint, once=True, max_files_per_trigger=None):
+    """Keep the priciest country per product current."""
 
-    The streaming state holds the price sums per (country, product); after
-    each batch the published table is recomputed from all of them.
-    """
-    lines = _loaded_lines(file_stream(spark, source, LANDING_SCHEMA, max_files_per_trigger), redelivery_horizon)
+    def shape(totals: DataFrame) -> DataFrame:
+        return top_by_group(_prices(totals), ["product"], "avg_price", "country").select("product", "country", "avg_price")
+
+    stream = file_stream(spark, source, LANDING_SCHEMA, max_files_per_trigger)
+    return _run_totals(stream, ["country", "product"], result_path, checkpoint, shape, once)
 
-    def shape(sums: DataFrame) -> DataFrame:
-        return top_by_group(_prices(sums), ["product"], "avg_price", "country").select("product", "country", "avg_price")
 
-    return _run(_price_sums(lines), "complete", checkpoint, _replace(result_path, shape), once)
+# Streaming aggregates -----------------------------------------------------------------
 
 
 def start_campaign_duration_range(spark, source, result_path, checkpoint, once=True, max_files_per_trigger=None):
@@ -276,6 +329,7 @@ __all__ = [
     "INCIDENT_SCHEMA",
     "file_stream",
     "ingest_batch",
+    "line_changes",
     "read_ingested",
     "read_word_frequencies",
     "start_avg_price_by_country_product",

@@ -110,3 +110,17 @@ def test_project_fields_and_float_seeds(spark, sf001):
         assert seeded[2] == (-4.0, 0.0)
         assert seeded[3][0] == (float(np.float32(2147483647.0)) if precision == "float" else 2147483647.0)
         assert seeded[1] == (1.5, 2.5)
+
+
+def test_quality_profile_of_odd_tables(spark):
+    sales = spark.createDataFrame([(1, None), (2, None)], "record_id long, product string").selectExpr(
+        "record_id", "product", "double('nan') revenue", "timestamp_seconds(1352005200 + 3600 * (record_id - 1)) loaded_at")
+    names = ["record_id", "product", "revenue", "loaded_at"]
+    assert {tuple(r) for r in current_sales.sales_quality_profile(sales.limit(0)).collect()} == {(n, 0, 0, 0, 0) for n in names}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # both instants read 01:00: clocks go back between them
+    try:
+        found = {tuple(r) for r in current_sales.sales_quality_profile(sales).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == {("record_id", 2, 0, 0, 2), ("product", 2, 2, 0, 0), ("revenue", 2, 0, 2, 1), ("loaded_at", 2, 0, 0, 2)}
