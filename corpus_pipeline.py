@@ -22,14 +22,29 @@ from tallyframe.session import scratch_path
 from tallyframe.sources.tables import read_table
 
 
+BATCH_BYTES = 2 << 20
+
+
+def _short_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python 2 MB at a time, unless the session sets a limit of its own.
+
+    By default a batch holds 10,000 rows however long they are, several times over in the JVM and in Python.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit, None) is None:
+        spark.conf.set(limit, BATCH_BYTES)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents in a known language, and fill in a missing language."""
+    _short_batches(spark)
     judged = identify(docs, train(docs)).where(F.col("lang_pred") != UNDETERMINED)
     return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    _short_batches(spark)
     groups = near_duplicates(docs, shingle_words=4, max_bits=4)
     kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
@@ -40,6 +55,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
     Characters that a cut splits are dropped.
     """
+    _short_batches(spark)
     cut = remove_repeats(docs, length=200)
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     cut = cut.withColumn("text", F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(whole))
@@ -48,12 +64,14 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
+    _short_batches(spark)
     found = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
     return found.where(F.size("leaks") == 0).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens."""
+    _short_batches(spark)
     return pack(docs.select("doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), capacity=2048, end_id=1)
 
 
