@@ -6,6 +6,7 @@ import base64
 import heapq
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from tiktoken import Encoding
 
 GROUP_TOKENS = 1 << 20
 CACHED_WORDS = 250_000
+CUT_CHARS = 1 << 18
 
 #: How byte-level BPE vocabularies of this family split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,6 +31,7 @@ class Encoder(dict):
     """
 
     _words = re.compile(r" (?=\S)").split
+    _place = re.compile(r" (?=\S)").search
 
     def __init__(self, path: str):
         with open(path, "rb") as file:
@@ -53,14 +56,20 @@ class Encoder(dict):
             self._forget()
         found = []
         for text in texts:
-            first, *rest = self._words(text)
-            found.append(np.fromiter(map(self.__getitem__, [(first,), *rest]), np.int64, len(rest) + 1))
+            parts, start = [], 0
+            while start is not None:  # a long text's words are never all held at once
+                cut = self._place(text, start + CUT_CHARS)
+                first, *rest = self._words(text[start : cut and cut.start()])
+                words = [first if start else (first,), *rest]
+                parts.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
+                start = cut and cut.end()
+            found.append(np.concatenate(parts))
         if self.new:
             new = [self.tokenizer.encode_ordinary(word) for word in self.new]
             sizes = np.fromiter(map(len, new), np.int64, len(new))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for ids in new for i in ids), np.uint32, int(sizes.sum()))])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32, int(sizes.sum()))])
             self.new = []
         return [self._gather(words) for words in found]
 

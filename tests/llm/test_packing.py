@@ -3,8 +3,10 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
+from tallyframe.llm import packing
 from tallyframe.llm.packing import Encoder, balance, pack
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -16,7 +18,9 @@ def tokenizer():
     return found
 
 
-def test_ids_are_those_of_the_whole_text():
+@pytest.mark.parametrize("cut", [packing.CUT_CHARS, 5])
+def test_ids_are_those_of_the_whole_text(cut, monkeypatch):
+    monkeypatch.setattr(packing, "CUT_CHARS", cut)
     rng = random.Random(8)
     parts = [" ", "  ", "\n", " \n", "\t", " ", "\x1c", "a", "Don't", "'s", "42", "é", "<|endoftext|>", "!?", "the", "日本"]
     texts = ["", " ", *("".join(rng.choice(parts) for _ in range(rng.randint(1, 30))) for _ in range(3000))]
