@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.text_batches import LOWER, RangeHash, slices, word_bounds
+from tallyframe.llm.text_batches import LOWER, RangeHash, frugal, give_back, slices, word_bounds
 
 FEATURE_BITS = 11
 FEATURES = 1 << FEATURE_BITS
@@ -74,7 +74,7 @@ def inverse_frequency(docs: DataFrame) -> np.ndarray:
         seen[FEATURES] = passages
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES + 1)), pa.array(seen)], ["feature", "n"])
 
-    sums = docs.select("text").mapInArrow(of, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
+    sums = docs.select("text").mapInArrow(frugal(of), "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
     n = np.zeros(FEATURES + 1)
     n[sums["feature"].to_numpy(np.int64)] = sums["n"]
     return np.log((1 + n[-1]) / (1 + n[:-1])).astype(np.float32)
@@ -105,7 +105,7 @@ def latent_space(docs: DataFrame, weight: np.ndarray, seed: int = 5) -> np.ndarr
         columns = [pa.array((total[:, i] * weight).astype(np.float32)) for i in range(DIMENSIONS + 1)]
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES)), *columns], ["feature", *names])
 
-    parts = docs.select("text").mapInArrow(of, "feature long, " + ", ".join(f"{n} float" for n in names))
+    parts = docs.select("text").mapInArrow(frugal(of), "feature long, " + ", ".join(f"{n} float" for n in names))
     sums = parts.groupBy("feature").agg(*(F.sum(n).alias(n) for n in names)).toPandas()
     sketch = np.zeros((FEATURES, DIMENSIONS + 1))
     sketch[sums["feature"].to_numpy(np.int64)] = sums[names].to_numpy()
@@ -234,6 +234,7 @@ def _searcher(shared, returns, cosine: float, share: float, share_with_answer: f
                     best[key] = max(same, best.get(key, 0))
             for (i, item), same in sorted(best.items()):
                 found[i].append({"item_id": passages.ids[item], "share": same})
+        give_back()
         return pa.array(found, pa.list_(pa.struct([("item_id", _arrow(returns)), ("share", pa.float64())])))
 
     return search

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.text_batches import slices
+from tallyframe.llm.text_batches import frugal, give_back, slices
 
 UNDETERMINED = "und"
 
@@ -130,7 +130,7 @@ def train(labelled: DataFrame, *, docs_per_language: int = 400, least_seen: int
                 key, n = np.unique(key, return_counts=True)
                 yield pa.RecordBatch.from_arrays([names.dictionary.take(pa.array(key >> 32)), pa.array(key & 0xFFFFFFFF), pa.array(n)], ["lang", "gram", "n"])
 
-    counted = usable.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("lang", "text").mapInArrow(grams, "lang string, gram long, n long")
+    counted = usable.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("lang", "text").mapInArrow(frugal(grams), "lang string, gram long, n long")
     counts = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     return ContextTrees.freeze(counts, least_seen) if len(counts) else None
 
@@ -155,6 +155,7 @@ def identify(docs: DataFrame, trees: ContextTrees | None, text: str = "text") ->
             best = bits.argmin(1)
             names.extend(np.array(trees.languages, object)[best])
             scores.extend(1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1))
+        give_back()
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 
+from tallyframe.llm.text_batches import frugal, give_back
+
 GROUP_TOKENS = 1 << 20
 CACHED_WORDS = 250_000
 CUT_CHARS = 1 << 18
@@ -137,8 +139,8 @@ def pack(docs: DataFrame, tokenizer: str, *, text: str = "text", capacity: int =
             nonlocal sequence
             pieces = balance([len(x) for x in ids], capacity)
             table = pa.Table.from_batches(rows).combine_chunks()
-            for at in range(0, len(pieces), 4096):
-                doc, start, size, place, offset = zip(*pieces[at : at + 4096])
+            for at in range(0, len(pieces), 1024):
+                doc, start, size, place, offset = zip(*pieces[at : at + 1024])
                 columns = [table.column(c).take(pa.array(doc)).combine_chunks() for c in kept]
                 made_columns = [pa.array(start), pa.array(size), pa.array([ids[d][s : s + n].tobytes() for d, s, n in zip(doc, start, size)], pa.binary()),
                                 pa.array([len(ids[d]) for d in doc]), pa.array(np.array(place) + sequence), pa.array(offset)]
@@ -156,7 +158,8 @@ def pack(docs: DataFrame, tokenizer: str, *, text: str = "text", capacity: int =
                 if held >= GROUP_TOKENS:
                     yield from packed(rows, ids)
                     rows, ids, held = [], [], 0
+                    give_back()
         if ids:
             yield from packed(rows, ids)
 
-    return docs.select(*kept, F.col(text).alias("_text")).mapInArrow(of, schema)
+    return docs.select(*kept, F.col(text).alias("_text")).mapInArrow(frugal(of), schema)

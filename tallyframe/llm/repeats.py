@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.staging import stored
-from tallyframe.llm.text_batches import RangeHash, mix, slices
+from tallyframe.llm.text_batches import RangeHash, frugal, mix, slices
 
 
 def _inner(length: int) -> int:
@@ -77,7 +77,7 @@ def _rank_anchors(docs: DataFrame, length: int) -> DataFrame:
                         keys[first + row], low - offsets[row], (high - low).astype(np.int32), (anchor - low).astype(np.int32),
                         rank(anchor, anchor + _inner(length)), rank(low, high + length)])
 
-    return docs.select("key", "text").mapInArrow(of, "key long, at long, span int, back int, rank long, reach long")
+    return docs.select("key", "text").mapInArrow(frugal(of), "key long, at long, span int, back int, rank long, reach long")
 
 
 def _rank_starts(docs: DataFrame, length: int) -> DataFrame:
@@ -98,7 +98,7 @@ def _rank_starts(docs: DataFrame, length: int) -> DataFrame:
                     a, r = at[i : i + (1 << 20)], row[i : i + (1 << 20)]
                     yield _table(["key", "at", "left", "right"], [keys[first + r], a - offsets[r], rank(a, a + half), rank(a + half, a + length)])
 
-    return docs.mapInArrow(of, "key long, at long, left long, right long")
+    return docs.mapInArrow(frugal(of), "key long, at long, left long, right long")
 
 
 def _cut(docs: DataFrame, schema: str, kept: list[str]) -> DataFrame:
@@ -127,7 +127,7 @@ def _cut(docs: DataFrame, schema: str, kept: list[str]) -> DataFrame:
                 [batch.column(c) for c in kept] + [pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(rest, pa.binary())],
                 [*kept, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.mapInArrow(of, schema)
+    return docs.mapInArrow(frugal(of), schema)
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> DataFrame:

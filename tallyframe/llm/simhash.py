@@ -12,6 +12,7 @@ from xxhash import xxh64_digest
 
 from tallyframe.llm.components import components
 from tallyframe.llm.staging import stored
+from tallyframe.llm.text_batches import frugal
 
 SEED = 42
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
@@ -43,7 +44,7 @@ def fingerprints(docs: DataFrame, text: str = "text", shingle_words: int = 4) ->
             prints = pa.array([fingerprint(x.as_py(), shingle_words) for x in batch.column("_text")], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [prints], [*kept, "fingerprint"])
 
-    return docs.select(*kept, F.col(text).cast("binary").alias("_text")).mapInArrow(of, schema)
+    return docs.select(*kept, F.col(text).cast("binary").alias("_text")).mapInArrow(frugal(of), schema)
 
 
 def _variants(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -121,7 +122,7 @@ def links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
             yield linked(held)
 
     keyed = _variants(prints.select("fingerprint").distinct(), max_bits).select("bit", "rest", "fingerprint")
-    return keyed.repartition("bit", "rest").sortWithinPartitions("bit", "rest").mapInArrow(of, "a long, b long").distinct()
+    return keyed.repartition("bit", "rest").sortWithinPartitions("bit", "rest").mapInArrow(frugal(of), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

@@ -7,7 +7,9 @@ stays near ``limit`` bytes, so memory is bounded by the longest single text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,29 @@ LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64)
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def give_back() -> None:
+    """Return memory that Python and Arrow have freed to the system, where its C library can."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
+def frugal(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work`` over a task's batches, followed by `give_back`.
+
+    Spark keeps idle Python workers for later tasks; else each would go on holding what its largest task needed.
+    """
+
+    @wraps(work)
+    def of(batches: Iterator) -> Iterator:
+        yield from work(batches)
+        give_back()
+
+    return of
+
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, bytes, offsets) over a string column; NULL counts as empty."""
