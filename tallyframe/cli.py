@@ -6,6 +6,16 @@
 The result is written as Parquet (``--format text`` writes the ``line``
 column of report jobs). The output folder must not exist unless
 ``--replace`` is given.
+
+Text files, merges and streams:
+
+    python -m tallyframe.cli revenue_by_country /exports/sales.csv /out/report --from-text
+    python -m tallyframe.cli column_min_max_double /exports/matrix /out/report --from-text --strict
+    python -m tallyframe.cli merge_into_table /data/warehouse /tables/sales
+    python -m tallyframe.cli stream_revenue_by_country /landing /out/revenue --checkpoint /checkpoints/revenue
+
+A stream processes the files that are there and stops, or with
+``--continuous`` waits for more.
 """
 
 from __future__ import annotations
@@ -16,10 +26,24 @@ import sys
 from pyspark.sql import SparkSession
 
 from tallyframe.plans import campaign, campaign_models, current_sales, incidents, landed_sales, landing_table, numeric, price_reports, words
+from tallyframe.plans.text_jobs import REPORTS, run_text_job
+from tallyframe.sources.tables import read_table
+from tallyframe.streaming import jobs as streams
 
 PLAN_MODULES = [landed_sales, landing_table, current_sales, price_reports, campaign, campaign_models, numeric, incidents, words]
 
 
+#: Streams that keep one result current.
+STREAMS = {
+    "stream_revenue_by_country": streams.start_revenue_by_country,
+    "stream_avg_price_by_country_product": streams.start_avg_price_by_country_product,
+    "stream_priciest_market": streams.start_priciest_market,
+    "stream_campaign_duration_range": streams.start_campaign_duration_range,
+    "stream_word_frequencies": streams.start_word_frequencies,
+    "stream_landing_volume_by_hour": streams.start_landing_volume_by_hour,
+}
+
+
 def jobs() -> dict:
     """Every ``<name>_job(spark, data_dir)`` of the plan modules, by name."""
     found = {}
@@ -38,14 +62,36 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", choices=["parquet", "text"], default="parquet")
     parser.add_argument("--replace", action="store_true", help="overwrite an existing output folder")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
+    parser.add_argument("--from-text", action="store_true", help="read the lines of a text file or folder and write a text report: " + ", ".join(REPORTS))
+    parser.add_argument("--strict", action="store_true", help="with --from-text: fail on a bad line (duration and column jobs)")
+    parser.add_argument("--checkpoint", help="a stream's checkpoint folder; streams: stream_landing_ingest, " + ", ".join(STREAMS))
+    parser.add_argument("--quarantine", help="where stream_landing_ingest puts lines that can't be loaded")
+    parser.add_argument("--continuous", action="store_true", help="keep a stream waiting for more files")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list:
         print("\n".join(sorted(available)))
         return 0
-    if not (args.job and args.data_dir and args.output) or args.job not in available:
-        parser.error("give a known job, a data folder and an output folder (see --list)")
+    known = REPORTS if args.from_text else [*available, *STREAMS, "stream_landing_ingest", "merge_into_table"]
+    if not (args.job and args.data_dir and args.output) or args.job not in known:
+        parser.error("give a known job, an input and an output folder (see --list and --help)")
+    if args.strict and not args.from_text:
+        parser.error("--strict needs --from-text")
+    streaming = not args.from_text and args.job.startswith("stream_")
+    if streaming and not (args.checkpoint and (args.quarantine or args.job in STREAMS)):
+        parser.error("a stream needs --checkpoint, and stream_landing_ingest also --quarantine")
     spark = SparkSession.builder.appName(f"tallyframe-{args.job}").getOrCreate()
+    if args.from_text:
+        run_text_job(spark, args.job, args.data_dir, args.output, strict=args.strict, replace=args.replace)
+        return 0
+    if args.job == "merge_into_table":
+        landing_table.merge_into_table(spark, args.output, read_table(spark, args.data_dir, "sales_landing"))
+        return 0
+    if streaming:
+        start = STREAMS.get(args.job, streams.start_landing_ingest)
+        paths = [args.output, args.checkpoint] if args.job in STREAMS else [args.output, args.quarantine, args.checkpoint]
+        start(spark, args.data_dir, *paths, once=not args.continuous).awaitTermination()
+        return 0
     result = available[args.job](spark, args.data_dir)
     writer = (result.select("line") if args.format == "text" else result).write.mode("overwrite" if args.replace else "errorifexists")
     (writer.text if args.format == "text" else writer.parquet)(args.output)

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def java_float_text(value: float | None) -> str:
-    """Render ``value`` rounded to float32 as Java prints a float."""
+def java_float_text(value: float | None, kind: type[np.floating] = np.float32) -> str:
+    """Render ``value`` rounded to float32 as Java prints a float, or with ``np.float64`` as it prints a double."""
     if value is None or (isinstance(value, float) and math.isnan(value)):
         return "NaN"
-    f = np.float32(value)
+    f = kind(value)
     if np.isnan(f):
         return "NaN"
     if np.isinf(f):
@@ -55,11 +55,20 @@ def _render_series(values: pd.Series) -> pd.Series:
     return pd.Series([java_float_text(None if pd.isna(v) else float(v)) for v in values], dtype=object)
 
 
+def _render_doubles(values: pd.Series) -> pd.Series:
+    return pd.Series([java_float_text(None if pd.isna(v) else float(v), np.float64) for v in values], dtype=object)
+
+
 @functools.cache
-def _render_udf():
-    return F.pandas_udf(_render_series, "string")
+def _render_udf(render=_render_series):
+    return F.pandas_udf(render, "string")
 
 
 def java_float_string(value: Column) -> Column:
     """Vectorised :func:`java_float_text` over a double column (NULL gives NaN)."""
     return _render_udf()(value)
+
+
+def java_double_string(value: Column) -> Column:
+    """The same in double precision."""
+    return _render_udf(_render_doubles)(value)

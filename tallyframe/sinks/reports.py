@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.render import java_float_string
+from tallyframe.functions.render import java_double_string, java_float_string
 from tallyframe.operators.ranks import number_rows
 
 
@@ -39,6 +39,11 @@ def float_text(value: Column) -> Column:
     return java_float_string(value.cast("double"))
 
 
+def double_text(value: Column) -> Column:
+    """A measure rendered as a Java double (``NaN`` for NULL)."""
+    return java_double_string(value.cast("double"))
+
+
 def tab_line(key: Column, value: Column) -> Column:
     return F.concat(key, F.lit("\t"), value)
 
