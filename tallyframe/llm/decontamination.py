@@ -26,6 +26,8 @@ PASSAGE = 32
 SCALES = (16, 32, 64)
 BLOCK = 4
 ITEMS_AT_ONCE = 20_000
+#: 64-bit words of a signature, which has one bit for each word that occurs in a stretch of text.
+SIGNATURE = 16
 
 _CODES = np.arange(256)
 #: Bytes that end a word: everything in ASCII but letters and digits.
@@ -116,6 +118,34 @@ def latent_space(docs: DataFrame, weight: np.ndarray, seed: int = 5) -> np.ndarr
     return (left[:, 1:] / np.maximum(size[1:], 1e-9) * weight[:, None]).astype(np.float32)
 
 
+def _marks(word: np.ndarray) -> np.ndarray:
+    """A signature for each word, with the word's bit set."""
+    bit = (word & np.uint64(64 * SIGNATURE - 1)).astype(np.int64)
+    made = np.zeros((len(word), SIGNATURE), np.uint64)
+    made[np.arange(len(word)), bit >> 6] = np.uint64(1) << (bit & 63).astype(np.uint64)
+    return made
+
+
+class Stretches:
+    """Signatures of any stretch of words, each from two overlapping runs of 2, 4, 8, ... words' blocks."""
+
+    def __init__(self, word: np.ndarray, longest: int):
+        self.runs = [np.bitwise_or.reduceat(_marks(word), np.arange(0, len(word), BLOCK))]
+        while (width := 1 << len(self.runs) - 1) * 2 <= min(longest // BLOCK + 2, len(self.runs[0])):
+            last = self.runs[-1]
+            self.runs.append(last[:-width] | last[width:])
+
+    def __call__(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Signatures of the words from ``low`` to ``high``; words that share a block with them may be in."""
+        low, high = low // BLOCK, -(-high // BLOCK)
+        level = np.frexp(high - low)[1] - 1
+        found = np.empty((len(low), SIGNATURE), np.uint64)
+        for i in np.unique(level).tolist():
+            at = level == i
+            found[at] = self.runs[i][low[at]] | self.runs[i][high[at] - (1 << i)]
+        return found
+
+
 def common_words(one: list[int], other: list[int]) -> int:
     """Length of the longest common subsequence, one machine word of the table at a time."""
     places: dict[int, int] = {}
@@ -138,11 +168,13 @@ class Passages:
     sets: list[set[int]] = field(default_factory=list)
     vectors: dict[int, np.ndarray] = field(default_factory=dict)
     owners: dict[int, np.ndarray] = field(default_factory=dict)
+    sizes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    signatures: np.ndarray = field(default_factory=lambda: np.zeros((0, SIGNATURE), np.uint64))
 
     @classmethod
     def of(cls, items: list[tuple], space: np.ndarray) -> Passages:
         made = cls([], [])
-        vectors, owners = {s: [] for s in SCALES}, {s: [] for s in SCALES}
+        vectors, owners, signatures = {s: [] for s in SCALES}, {s: [] for s in SCALES}, []
         for item_id, text in items:
             data = np.frombuffer((text or "").encode(), np.uint8)
             word, feature, _ = _words(data, np.array([0, len(data)]))
@@ -155,9 +187,12 @@ class Passages:
             made.ids.append(item_id)
             made.words.append(word.tolist())
             made.sets.append(set(made.words[-1]))
+            signatures.append(np.bitwise_or.reduce(_marks(word)))
         for s in SCALES:
             if owners[s]:
                 made.vectors[s], made.owners[s] = _unit(np.array(vectors[s], np.float32)), np.array(owners[s])
+        if signatures:
+            made.sizes, made.signatures = np.array([*map(len, made.words)]), np.array(signatures)
         return made
 
 
@@ -165,8 +200,14 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def _near(passages: Passages, space: np.ndarray, feature: np.ndarray, row: np.ndarray, cosine: float) -> Iterator[tuple[int, int]]:
-    """(first word, passage) of windows whose latent vector is near a passage's."""
+def _near(passages: Passages, space: np.ndarray, feature: np.ndarray, row: np.ndarray, word: np.ndarray, cosine: float, least: float) -> Iterator[tuple[int, int]]:
+    """(first word, passage) of windows whose latent vector is near a passage's.
+
+    Windows around which more than 1 - ``least`` of the passage's words are certain to be missing are left out.
+    """
+    if not len(passages.sizes):
+        return
+    stretches = Stretches(word, 3 * int(passages.sizes.max()))
     begin = _pieces(row, BLOCK)
     blocks = np.concatenate([_sums(space, feature, begin, BLOCK), np.zeros((1, space.shape[1]), np.float32)])
     own = row[begin]
@@ -182,10 +223,16 @@ def _near(passages: Passages, space: np.ndarray, feature: np.ndarray, row: np.nd
             length = np.sqrt(np.einsum("ij,ij->i", windows, windows))
             near = np.flatnonzero(windows @ vectors.T >= cosine * np.maximum(length, 1e-9)[:, None])
             window, query = np.divmod(near, len(vectors))
-            yield from zip(begin[a[window]].tolist(), passages.owners[scale][query].tolist())
+            for some in range(0, len(near), 1 << 16):
+                first, item = begin[a[window[some : some + (1 << 16)]]], passages.owners[scale][query[some : some + (1 << 16)]]
+                size = passages.sizes[item]
+                around = stretches(np.maximum(first - size, 0), np.minimum(first + 2 * size, len(word)))
+                missing = np.bitwise_count(passages.signatures[item] & ~around).sum(1, dtype=np.int64)
+                may = missing <= (1 - least) * size
+                yield from zip(first[may].tolist(), item[may].tolist())
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", cosine: float = 0.7, share: float = 0.8, share_with_answer: float = 0.6, answer_words: int = 5) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", cosine: float = 0.4, share: float = 0.8, share_with_answer: float = 0.6, answer_words: int = 5) -> DataFrame:
     """Add ``leaks`` to every row: an array of (item_id, share) of the benchmark passages that its text holds.
 
     ``benchmark`` has item_id and text. A passage is held if ``share`` of its words occur in order in a stretch of about
@@ -219,7 +266,7 @@ def _searcher(shared, returns, cosine: float, share: float, share_with_answer: f
             if not len(word):
                 continue
             best: dict[tuple[int, int], float] = {}
-            for at, item in _near(passages, space, feature, row, cosine):
+            for at, item in _near(passages, space, feature, row, word, cosine, min(share, share_with_answer)):
                 key = (first + int(row[at]), item)
                 if best.get(key) == 1:
                     continue

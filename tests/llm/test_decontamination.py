@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from tallyframe.llm.decontamination import common_words, find_leaks
 
 
@@ -44,3 +46,21 @@ def test_planted_passages_are_found_and_clean_texts_left(spark):
     assert {(r.doc_id, leak.item_id) for r in rows for leak in r.leaks} == due
     assert find_leaks(docs.limit(0), benchmark).count() == 0
     assert all(r.leaks == [] for r in find_leaks(docs, benchmark.limit(0)).collect())
+
+
+@pytest.mark.parametrize("changed", [0.2, 0.3, 0.4])
+def test_reworded_passages_are_found_at_any_offset(spark, changed):
+    rng = random.Random(6)  # made-up words
+    words = ["".join(rng.choice("bcdfglmnprst") + rng.choice("aeiou") for _ in range(rng.randint(1, 4))) for _ in range(3000)]
+    fresh = lambda n: [words[int(len(words) * rng.random() ** 3)] for _ in range(n)]
+    items = [fresh(rng.randint(15, 60)) for _ in range(40)]
+    texts = []
+    for i in range(200):
+        own, around = list(items[i % 40]), fresh(300)
+        for j in rng.sample(range(len(own) - 5), min(int(changed * len(own)), len(own) - 5)):  # the answer at the end stays
+            own[j] = rng.choice(words)
+        at = rng.randint(0, 300)
+        texts.append((i, " ".join(around[:at] + own + around[at:])))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    rows = find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
+    assert sum(r.doc_id % 40 in [leak.item_id for leak in r.leaks] for r in rows) >= 190
