@@ -18,6 +18,7 @@ from tallyframe.llm.language_id import UNDETERMINED, identify, train
 from tallyframe.llm.packing import pack
 from tallyframe.llm.repeats import remove_repeats
 from tallyframe.llm.simhash import near_duplicates
+from tallyframe.llm.staging import stored
 from tallyframe.session import scratch_path
 from tallyframe.sources.tables import read_table
 
@@ -43,11 +44,16 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep one row of each group of near duplicates: one with the smallest id, or any if none has an id.
+
+    Rows are numbered and stored first, so that rows with equal or missing ids are told apart.
+    """
     _short_batches(spark)
-    groups = near_duplicates(docs, shingle_words=4, max_bits=4)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col("_row").alias("row"))
+    groups = near_duplicates(rows.select(order.alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    kept = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
