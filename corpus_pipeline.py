@@ -37,9 +37,15 @@ def _short_batches(spark: SparkSession) -> None:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents in a known language, and fill in a missing language."""
+    """Keep documents in a known language, and fill in a missing language.
+
+    Where no document teaches a language, every document that has a letter is kept as it is.
+    """
     _short_batches(spark)
-    judged = identify(docs, train(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    trees = train(docs)
+    if trees is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify(docs, trees).where(F.col("lang_pred") != UNDETERMINED)
     return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

@@ -24,3 +24,8 @@ def test_one_row_of_repeated_rows_survives(spark):
     found = lambda df: sorted((-1 if r.doc_id is None else r.doc_id, r.text) for r in df.collect())
     assert kept.columns == docs.columns and found(kept) == due
     assert found(corpus_pipeline.without_repeats(spark, kept, "")) == due
+
+
+def test_documents_without_any_known_language_are_kept(spark):
+    docs = table(spark, [(1, "plain words", None), (2, "123 !?", None), (3, "", None), (4, "日本", None)])
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 4]
