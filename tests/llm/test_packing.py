@@ -13,9 +13,7 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 
 
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
 
 
 @pytest.mark.parametrize("cut", [packing.CUT_CHARS, 5])
@@ -28,6 +26,11 @@ def test_ids_are_those_of_the_whole_text(cut, monkeypatch):
     assert [x.tolist() for x in found] == [e.ids for e in tokenizer().encode_batch(texts, add_special_tokens=False)]
 
 
+def test_added_tokens_keep_their_ids():
+    encoder = Encoder(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
+    assert encoder.encode(["a <|endoftext|> b"])[0].tolist() == [64, 220, 50256, 275]
+
+
 def test_balance_covers_everything_without_waste():
     rng = random.Random(9)
     for _ in range(50):
