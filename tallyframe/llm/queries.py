@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from tallyframe.llm.importance import resample
 from tallyframe.llm.language_id import identify, train
 from tallyframe.llm.ngram_ratio import count_buckets, log_ratio, trusted_ids
 from tallyframe.llm.packing import pack
-from tallyframe.llm.quality_rules import judge, measure
+from tallyframe.llm.quality_rules import judge, measure, thresholds
 from tallyframe.llm.repeats import remove_repeats
 from tallyframe.llm.sharding import group_key, shard_by_size
 from tallyframe.llm.simhash import near_duplicates
@@ -28,8 +29,8 @@ URL_RULES = [
     Rule("block", "com", "/de/"),
 ]
 
-#: Mean log-likelihood ratio below which a text reads unlike trusted text; 999 of 1,000 trusted texts lie above it.
-LEAST_RATIO = -0.08
+#: Trusted documents that log ratios are learned from, at most.
+MOST_TRUSTED = 20_000
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,21 +105,27 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
-def _trusted_ratio(spark: SparkSession, data_dir: str, most_trusted: int = 20_000):
-    """Log ratios of trusted over raw n-grams: at most ``most_trusted`` labelled documents against all documents."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    trusted = F.broadcast(trusted_ids(read_table(spark, data_dir, "labels"), most_trusted))
-    return log_ratio(count_buckets(docs.join(trusted, "doc_id", "left_semi")), count_buckets(docs))
+def _trusted_ratio(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
+    """Log ratios of trusted over raw n-grams: the documents with the ids in ``trusted`` against all documents."""
+    return log_ratio(count_buckets(docs.join(F.broadcast(trusted), "doc_id", "left_semi")), count_buckets(docs))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality counts of each document and whether it is kept."""
+    """Quality counts of each document and whether it is kept.
+
+    A quarter of the trusted documents is left out of the ratio and sets its thresholds.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    judged = judge(measure(docs, _trusted_ratio(spark, data_dir)), LEAST_RATIO)
+    trusted = trusted_ids(read_table(spark, data_dir, "labels"), MOST_TRUSTED)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    ratio = _trusted_ratio(docs, trusted.where(~held_out))
+    clean = docs.join(F.broadcast(trusted.where(held_out)), "doc_id", "left_semi")
+    judged = judge(measure(docs, ratio), *thresholds(measure(clean, ratio)))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "llr")
 
 
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """85% of the documents, drawn by how much they read like trusted text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return resample(docs, _trusted_ratio(spark, data_dir), 0.85)
+    trusted = trusted_ids(read_table(spark, data_dir, "labels"), MOST_TRUSTED)
+    return resample(docs, _trusted_ratio(docs, trusted), 0.85)

@@ -7,6 +7,7 @@ import numpy as np
 from tallyframe.llm.importance import resample
 from tallyframe.llm.ngram_ratio import count_buckets, log_ratio
 from tallyframe.llm.quality_rules import judge, measure
+from tallyframe.llm.queries import document_quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -44,3 +45,21 @@ def test_trusted_words_are_kept_and_drawn(spark):
     drawn = [r.doc_id for r in resample(docs, ratio, 0.5).collect()]
     assert len(drawn) in (100, 101) and sum(i % 2 for i in drawn) >= 99
     assert resample(docs.limit(0), ratio, 0.5).count() == 0
+
+
+def test_few_bad_words_count_and_clean_texts_stay_on_a_small_table(spark, tmp_path):
+    rng = random.Random(13)
+    rows, labels = [], []
+    for i in range(600):
+        words = [f"word{int(400 * rng.random() ** 2)}" for _ in range(300)]
+        if bad := i % 10 == 0:  # made-up insults, 2% of the words
+            at = rng.randint(0, 290)
+            words[at : at + 6] = [f"insult{rng.randint(0, 3)}" for _ in range(6)]
+        rows.append((i, " ".join(words)))
+        if i % 2:
+            labels.append((i, 1, int(bad)))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r.doc_id for r in document_quality(spark, str(tmp_path)).where("kept").collect()}
+    assert not any(i in kept for i in range(0, 600, 10))
+    assert sum(i in kept for i in range(600) if i % 10) >= 0.95 * 540
