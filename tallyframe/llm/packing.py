@@ -2,99 +2,19 @@
 
 from __future__ import annotations
 
-import base64
 import heapq
-import json
-import re
 from collections.abc import Iterator
-from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tiktoken import Encoding
 
+from tallyframe.llm.bpe import Encoder
 from tallyframe.llm.text_batches import frugal, give_back
 
 GROUP_TOKENS = 1 << 20
-CACHED_WORDS = 250_000
-CUT_CHARS = 1 << 18
-
-#: How byte-level BPE vocabularies of this family split a text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-class Encoder(dict):
-    """Token ids by word: each word is tokenised once and then looked up.
-
-    Texts are cut before a space that a visible character follows. The tokenizer never joins characters across such a
-    place, so the ids are those of the whole text. Tokens added to the vocabulary, such as an end-of-text mark, are
-    found first; what stands between them is tokenised like texts of its own.
-    """
-
-    _words = re.compile(r" (?=\S)").split
-    _place = re.compile(r" (?=\S)").search
-
-    def __init__(self, path: str):
-        with open(path, "rb") as file:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.tokenizer = Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        added = json.loads(Path(path).with_suffix(".json").read_text("utf-8"))["added_tokens"]
-        if any(token[rule] for token in added for rule in ("single_word", "lstrip", "rstrip")):
-            raise ValueError(f"added tokens that depend on the text around them are not supported: {added}")
-        self.added = {token["content"]: token["id"] for token in added}
-        longest_first = sorted(self.added, key=len, reverse=True)
-        self._split_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        self._forget()
-
-    def _forget(self) -> None:
-        """Start again with the added tokens only, which are looked up by their ids."""
-        self.clear()
-        self.new: list[str] = []
-        self.ids = np.array([*self.added.values()], np.uint32)
-        self.starts, self.sizes = np.arange(len(self.ids)), np.ones(len(self.ids), np.int64)
-        self.update(zip(self.added.values(), range(len(self.ids))))
-
-    def __missing__(self, word: str | tuple[str]) -> int:
-        """Number a new word; a text's first word comes as a tuple, as no space stands before it."""
-        self[word] = at = len(self)
-        self.new.append(" " + word if isinstance(word, str) else word[0])
-        return at
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Each text's ids; no special tokens are put around it."""
-        if len(self) > CACHED_WORDS:
-            self._forget()
-        found = []
-        for text in texts:
-            parts = []
-            for i, between in enumerate(self._split_added(text)):
-                if i % 2:
-                    parts.append(np.array([self[self.added[between]]]))
-                    continue
-                start = 0
-                while start is not None:  # a long text's words are never all held at once
-                    cut = self._place(between, start + CUT_CHARS)
-                    first, *rest = self._words(between[start : cut and cut.start()])
-                    words = [first if start else (first,), *rest]
-                    parts.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
-                    start = cut and cut.end()
-            found.append(np.concatenate(parts))
-        if self.new:
-            new = [self.tokenizer.encode_ordinary(word) for word in self.new]
-            sizes = np.fromiter(map(len, new), np.int64, len(new))
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-            self.sizes = np.concatenate([self.sizes, sizes])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32, int(sizes.sum()))])
-            self.new = []
-        return [self._gather(words) for words in found]
-
-    def _gather(self, words: np.ndarray) -> np.ndarray:
-        sizes = self.sizes[words]
-        return self.ids[np.repeat(self.starts[words] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
 
 
 def balance(lengths: list[int], capacity: int, linear: float = 1.0, quadratic: float = 1 / 2048) -> list[tuple[int, int, int, int, int]]:
@@ -135,8 +55,7 @@ def balance(lengths: list[int], capacity: int, linear: float = 1.0, quadratic: f
 def pack(docs: DataFrame, tokenizer: str, *, text: str = "text", capacity: int = 2048, end_id: int = 1) -> DataFrame:
     """Replace column ``text`` by one row per piece: start, length, ids, doc_tokens, sequence_id and offset.
 
-    ``tokenizer`` is the path of a byte-level BPE vocabulary as ranks (lines of a base64 token and its id); the JSON
-    file of the same name beside it lists the added tokens.
+    ``tokenizer`` is the path of a tokenizer's JSON file: byte-level BPE without normalisation.
     ``ids`` holds the piece's token ids as little-endian unsigned 32-bit numbers; each document ends with ``end_id``.
     Documents are packed in groups of about a million tokens as each task reads them, so nothing is shuffled and a
     group leaves less than one sequence of padding. Sequence ids are unique and the same whenever a task is run again.

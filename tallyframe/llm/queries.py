@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import numpy as np
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm import warc
+from tallyframe.llm.bpe import decode, encode
+from tallyframe.llm.centroids import cluster
 from tallyframe.llm.decontamination import find_leaks
 from tallyframe.llm.importance import resample
 from tallyframe.llm.language_id import identify, train
@@ -100,7 +103,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as pieces of 2,048-token training sequences."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = pack(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer, capacity=2048, end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
@@ -129,3 +132,32 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     trusted = trusted_ids(read_table(spark, data_dir, "labels"), MOST_TRUSTED)
     return resample(docs, _trusted_ratio(docs, trusted), 0.85)
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings of 64 components in 8 clusters, in steps of 1/1024, with the spread of each cluster and of all."""
+    x = F.col("embedding")
+    whole = (F.size(x) == 64) & F.forall(x, lambda v: F.coalesce(F.abs(v.cast("double")) < float("inf"), F.lit(False)))
+    steps = F.transform(x, lambda v: F.floor(v.cast("double") * 1024))
+    vectors = read_table(spark, data_dir, "embeddings").where(whole).select("vec_id", steps.alias("steps"))
+    first = vectors.orderBy(F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256), "steps").limit(8).collect()
+    if not first:
+        first = [(None, [0] * 64)]
+    found, centroids = cluster(vectors, [row[1] for row in first], 10, id="vec_id", vector="steps")
+    inertia = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    of_cluster = lambda values: F.element_at(F.array(*map(F.lit, values)), F.col("cluster") + 1)
+    return found.select(
+        "vec_id", "cluster", "distance",
+        of_cluster([inertia.get(c, 0) for c in range(len(centroids))]).cast("long").alias("cluster_inertia"),
+        F.lit(sum(inertia.values())).cast("long").alias("inertia"),
+        of_cluster(digests).alias("centroid_sha256"),
+    )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they give again."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    ids = encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
+    digests = ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return decode(digests, tokenizer).select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))

@@ -3,11 +3,9 @@ import random
 from collections import defaultdict
 
 import numpy as np
-import pytest
 from tokenizers import Tokenizer
 
-from tallyframe.llm import packing
-from tallyframe.llm.packing import Encoder, balance, pack
+from tallyframe.llm.packing import balance, pack
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -16,21 +14,6 @@ def tokenizer():
     return Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
 
 
-@pytest.mark.parametrize("cut", [packing.CUT_CHARS, 5])
-def test_ids_are_those_of_the_whole_text(cut, monkeypatch):
-    monkeypatch.setattr(packing, "CUT_CHARS", cut)
-    rng = random.Random(8)
-    parts = [" ", "  ", "\n", " \n", "\t", " ", "\x1c", "a", "Don't", "'s", "42", "é", "<|endoftext|>", "!?", "the", "日本"]
-    texts = ["", " ", *("".join(rng.choice(parts) for _ in range(rng.randint(1, 30))) for _ in range(3000))]
-    found = Encoder(os.path.join(FOLDER, "byte_bpe_50k.tiktoken")).encode(texts)
-    assert [x.tolist() for x in found] == [e.ids for e in tokenizer().encode_batch(texts, add_special_tokens=False)]
-
-
-def test_added_tokens_keep_their_ids():
-    encoder = Encoder(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
-    assert encoder.encode(["a <|endoftext|> b"])[0].tolist() == [64, 220, 50256, 275]
-
-
 def test_balance_covers_everything_without_waste():
     rng = random.Random(9)
     for _ in range(50):
@@ -49,7 +32,7 @@ def test_balance_covers_everything_without_waste():
 def test_pack_documents(spark):
     texts = {1: None, 2: "", 3: "one two three", 4: "long text " * 3000, None: "no id"}
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, offset string")
-    path = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
+    path = os.path.join(FOLDER, "byte_bpe_50k.json")
     rows = pack(docs, path, capacity=64).collect()
     for i, text in texts.items():
         own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
