@@ -4,14 +4,21 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyframe.llm import warc
 from tallyframe.llm.bpe import decode, encode
 from tallyframe.llm.centroids import cluster
+from tallyframe.llm.conversation_repair import COSTS, CUT_OFF, repair
 from tallyframe.llm.decontamination import find_leaks
 from tallyframe.llm.importance import resample
 from tallyframe.llm.language_id import identify, train
@@ -161,3 +168,43 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
     digests = ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
     return decode(digests, tokenizer).select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Faults of each conversation, and the cost, edits and digest of its repair.
+
+    ``turns`` has columns conv_id, turn, role and text. A digest reads one text after another, so each conversation is
+    read by one task; only one of its turns is held at a time.
+    """
+    edits = repair(turns, conversation="conv_id", turn="turn", role="role", text="text")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    schema = StructType([turns.schema["conv_id"], *(StructField(c, LongType()) for c in counts), *(StructField(c, StringType()) for c in ("audit", "repaired_sha256"))])
+
+    def summary(conversation, edits: Iterator[dict]) -> dict:
+        found, audit, digest = dict.fromkeys(counts, 0), [], hashlib.sha256()
+        last = before = None
+        between = ""
+        for edit in edits:
+            audit.append(edit["edit"])
+            found["cost"] += COSTS[edit["edit"]] + (CUT_OFF if edit["fault"] == "truncated" and edit["edit"] != "D" else 0)
+            if edit["edit"] != "D":
+                digest.update(f"{between}{edit['role']}:{edit['text']}".encode())
+                between = "\n"
+            if edit["edit"] == "I":
+                continue
+            if edit["fault"]:
+                found[edit["fault"]] += 1
+            initial = edit["was"][:1]
+            found["illegal"] += before is not None and before + initial not in ("su", "ua", "au")
+            before = initial
+            if edit["turn"] is not None and edit["turn"] != last:
+                found["gaps"] += 0 if last is None else edit["turn"] - last - 1
+                last = edit["turn"]
+        return {"conv_id": conversation, **found, "audit": "".join(audit), "repaired_sha256": digest.hexdigest()}
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for at in range(0, batch.num_rows, 64) for row in batch.slice(at, 64).to_pylist())
+        for conversation, own in groupby(rows, itemgetter("conversation")):
+            yield pa.RecordBatch.from_pylist([summary(conversation, own)], to_arrow_schema(schema))
+
+    return edits.repartition("conversation").sortWithinPartitions("conversation", "place", "step").mapInArrow(of, schema)
