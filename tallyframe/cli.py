@@ -12,6 +12,7 @@ Text files, merges and streams:
     python -m tallyframe.cli revenue_by_country /exports/sales.csv /out/report --from-text
     python -m tallyframe.cli column_min_max_double /exports/matrix /out/report --from-text --strict
     python -m tallyframe.cli merge_into_table /data/warehouse /tables/sales
+    python -m tallyframe.cli merge_months /data/warehouse /tables/sales
     python -m tallyframe.cli stream_revenue_by_country /landing /out/revenue --checkpoint /checkpoints/revenue
 
 A stream processes the files that are there and stops, or with
@@ -25,12 +26,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tallyframe.plans import campaign, campaign_models, current_sales, incidents, landed_sales, landing_table, numeric, price_reports, words
+from tallyframe.plans import campaign, campaign_models, current_sales, incidents, landed_sales, landing_table, merged_table, numeric, price_reports, words
 from tallyframe.plans.text_jobs import REPORTS, run_text_job
 from tallyframe.sources.tables import read_table
 from tallyframe.streaming import jobs as streams
 
-PLAN_MODULES = [landed_sales, landing_table, current_sales, price_reports, campaign, campaign_models, numeric, incidents, words]
+PLAN_MODULES = [landed_sales, landing_table, merged_table, current_sales, price_reports, campaign, campaign_models, numeric, incidents, words]
 
 
 #: Streams that keep one result current.
@@ -72,7 +73,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.list:
         print("\n".join(sorted(available)))
         return 0
-    known = REPORTS if args.from_text else [*available, *STREAMS, "stream_landing_ingest", "merge_into_table"]
+    known = REPORTS if args.from_text else [*available, *STREAMS, "stream_landing_ingest", "merge_into_table", "merge_months"]
     if not (args.job and args.data_dir and args.output) or args.job not in known:
         parser.error("give a known job, an input and an output folder (see --list and --help)")
     if args.strict and not args.from_text:
@@ -85,7 +86,10 @@ def main(argv: list[str] | None = None) -> int:
         run_text_job(spark, args.job, args.data_dir, args.output, strict=args.strict, replace=args.replace)
         return 0
     if args.job == "merge_into_table":
-        landing_table.merge_into_table(spark, args.output, read_table(spark, args.data_dir, "sales_landing"))
+        merged_table.merge_into_table(spark, args.output, read_table(spark, args.data_dir, "sales_landing"))
+        return 0
+    if args.job == "merge_months":
+        merged_table.merge_stored_months(spark, args.data_dir, args.output)
         return 0
     if streaming:
         start = STREAMS.get(args.job, streams.start_landing_ingest)

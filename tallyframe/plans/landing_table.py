@@ -1,12 +1,9 @@
 """Bringing landed lines into the sales table, and landing traffic.
 
 :func:`merge_landing_into_sales` upserts landed lines into the current
-sales table by sales key, the newest version winning. Without a
-transactional table format the upsert is a pure DataFrame function plus
-:func:`merge_into_table`, which rewrites only the quarter partitions the
-landed lines touch, after materialising them in the checkpoint folder so it
-never reads the files it is overwriting. Re-running with the same landing
-files changes nothing.
+sales table by sales key, the newest version winning, in one plan over both
+tables. :mod:`tallyframe.plans.merged_table` keeps the result as a stored
+table and merges new deliveries into it.
 """
 
 from __future__ import annotations
@@ -16,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from tallyframe.operators.grouped import latest_per_key
-from tallyframe.session import freeze
 from tallyframe.sources.landing import loaded_with_arrival
 from tallyframe.sources.tables import SALES_KEY, read_table
 
@@ -71,8 +67,8 @@ def table_candidates(current: DataFrame) -> DataFrame:
     )
 
 
-def landing_candidates(loaded: DataFrame) -> DataFrame:
-    """Loaded landed lines as merge candidates (origin ``landing``)."""
+def landing_candidates(loaded: DataFrame, *more: str) -> DataFrame:
+    """Loaded landed lines as merge candidates (origin ``landing``), with the columns named in ``more``."""
     return loaded.select(
         F.col("country").alias("retailer_country"),
         F.col("order_method").alias("order_method_type"),
@@ -90,6 +86,7 @@ def landing_candidates(loaded: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("record_id"),
         "file_name",
         "line_no",
+        *more,
     )
 
 
@@ -106,52 +103,6 @@ def merge_landing_into_sales(current: DataFrame, loaded: DataFrame) -> DataFrame
     return merged.select(*MERGED_COLUMNS)
 
 
-def _with_partition(rows: DataFrame) -> DataFrame:
-    """Add the partition value: Spark would store an empty quarter in the partition of the NULL ones."""
-    return rows.withColumn("quarter_key", F.coalesce(F.concat(F.lit("is "), "quarter"), F.lit("null")))
-
-
-def create_merged_table(current: DataFrame, table_path: str) -> None:
-    """Start the merged sales table at ``table_path`` from current sales rows.
-
-    The table is partitioned by quarter (part of the sales key), so a merge
-    touches only the quarters its landed lines belong to.
-    """
-    _with_partition(table_candidates(current)).write.mode("errorifexists").partitionBy("quarter_key").parquet(table_path)
-
-
-def read_merged_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(MERGED_SCHEMA).parquet(table_path).select(*MERGED_COLUMNS)
-
-
-def merge_into_table(spark: SparkSession, table_path: str, landing_raw: DataFrame) -> DataFrame:
-    """Upsert landed lines into the merged sales table stored at ``table_path``.
-
-    Only the quarters present in the landed lines are read (partition
-    pruning), merged by sales key and rewritten with a dynamic partition
-    overwrite; all other quarters stay untouched. The merged partitions are
-    checkpointed first, so the write never reads the files it replaces.
-    Running the same landing files again changes nothing.
-    """
-    landed = landing_candidates(loaded_with_arrival(landing_raw))
-    quarters = _with_partition(landed).select("quarter_key").distinct()
-    existing = spark.read.schema(StructType([*MERGED_SCHEMA, StructField("quarter_key", StringType())])).parquet(table_path)
-    touched = existing.join(quarters, "quarter_key", "left_semi").select(*MERGED_COLUMNS)
-    candidates = touched.unionByName(landed).withColumn(
-        "_origin_rank", F.when(F.col("origin") == "landing", 1).otherwise(0)
-    )
-    merged = freeze(
-        latest_per_key(candidates, SALES_KEY, ["version_at", "_origin_rank", "file_name", "line_no"]).select(*MERGED_COLUMNS)
-    )
-    (
-        _with_partition(merged).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("quarter_key")
-        .parquet(table_path)
-    )
-    return read_merged_table(spark, table_path)
-
-
 def landing_volume_by_arrival_hour(raw: DataFrame) -> DataFrame:
     """Landed lines and distinct files per hour of arrival (UTC), all traffic counted.
 

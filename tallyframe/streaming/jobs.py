@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,6 +38,7 @@ from tallyframe.sources.landing import (
     classify_lines,
     latest_delivery,
 )
+from tallyframe.sources.tables import read_if_present
 
 CAMPAIGN_SCHEMA = StructType(
     [StructField("file_name", StringType()), StructField("line_no", LongType()), StructField("line", StringType())]
@@ -96,13 +96,6 @@ def _replace(path: str, shape: Callable[[DataFrame], DataFrame] | None = None) -
 # Landing ingest ------------------------------------------------------------------
 
 
-def _existing(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 # Stored lines are bucketed by a hash of their file name, so checking a
 # batch against earlier batches reads only the buckets of its own files.
 FILE_BUCKETS = 64
@@ -133,7 +126,7 @@ def line_changes(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
     spark = batch.sparkSession
     bucket = F.pmod(F.xxhash64("file_name"), F.lit(FILE_BUCKETS)).cast("int")
     lines = latest_delivery(batch).withColumn("file_bucket", bucket)
-    stored = _existing(spark, path, CHANGES_SCHEMA)
+    stored = read_if_present(spark, path, CHANGES_SCHEMA)
     if stored is None:
         lines = lines.withColumns({"replaces": F.lit(False), "old_line": F.lit(None).cast("string")})
     else:
@@ -229,7 +222,7 @@ def _run_totals(stream: DataFrame, keys: list[str], result_path: str, checkpoint
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         sums = _changed_sums(line_changes(batch, batch_id, f"{checkpoint}/lines"), keys)
-        stored = _existing(spark, path, schema)
+        stored = read_if_present(spark, path, schema)
         if stored is not None:
             last = stored.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
             sums = sums.union(stored.where(F.col("batch_id") == last).drop("batch_id")) if last is not None else sums

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyframe.functions.parsing import DECIMAL_PATTERN, FLOAT_OR_SPECIAL_PATTERN, INTEGER_PATTERN, split_csv
 from tallyframe.plans.campaign import campaign_duration_stats_by_month
 from tallyframe.plans.current_sales import yoy_revenue_growth_by_country
-from tallyframe.plans.landing_table import MERGED_COLUMNS, MERGED_SCHEMA, create_merged_table, merge_into_table, read_merged_table
+from tallyframe.plans.landing_table import MERGED_COLUMNS, MERGED_SCHEMA
+from tallyframe.plans.merged_table import create_merged_table, merge_into_table, read_merged_table
 from tallyframe.sources.landing import classify_lines
 from tallyframe.sources.text_files import read_sales
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.parsing import project_fields
 from tallyframe.plans import campaign, current_sales, numeric, words
-from tallyframe.plans.landing_table import create_merged_table, merge_into_table, merge_landing_into_sales
+from tallyframe.plans.landing_table import merge_landing_into_sales
+from tallyframe.plans.merged_table import create_merged_table, merge_into_table
 from tallyframe.sources.landing import loaded_with_arrival
 from tallyframe.sources.numeric import numeric_cells
 from tallyframe.sources.tables import read_table

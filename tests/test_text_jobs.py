@@ -4,7 +4,8 @@ import pytest
 
 from tallyframe.cli import main
 from tallyframe.plans.current_sales import current_sales
-from tallyframe.plans.landing_table import create_merged_table, merge_landing_into_sales_job, read_merged_table
+from tallyframe.plans.landing_table import merge_landing_into_sales_job
+from tallyframe.plans.merged_table import create_merged_table, read_merged_table
 from tallyframe.sources.landing import SALES_HEADER
 from tallyframe.sources.tables import read_table
 
