@@ -11,6 +11,7 @@ Text files, merges and streams:
 
     python -m tallyframe.cli revenue_by_country /exports/sales.csv /out/report --from-text
     python -m tallyframe.cli column_min_max_double /exports/matrix /out/report --from-text --strict
+    python -m tallyframe.cli land_text_files /exports/sales /data/warehouse/sales_landing.parquet
     python -m tallyframe.cli merge_into_table /data/warehouse /tables/sales
     python -m tallyframe.cli merge_months /data/warehouse /tables/sales
     python -m tallyframe.cli stream_revenue_by_country /landing /out/revenue --checkpoint /checkpoints/revenue
@@ -73,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.list:
         print("\n".join(sorted(available)))
         return 0
-    known = REPORTS if args.from_text else [*available, *STREAMS, "stream_landing_ingest", "merge_into_table", "merge_months"]
+    known = REPORTS if args.from_text else [*available, *STREAMS, "stream_landing_ingest", "merge_into_table", "merge_months", "land_text_files"]
     if not (args.job and args.data_dir and args.output) or args.job not in known:
         parser.error("give a known job, an input and an output folder (see --list and --help)")
     if args.strict and not args.from_text:
@@ -88,6 +89,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "merge_into_table":
         merged_table.merge_into_table(spark, args.output, read_table(spark, args.data_dir, "sales_landing"))
         return 0
+    if args.job == "land_text_files":
+        landing_table.land_text_files(spark, args.data_dir, args.output, replace=args.replace)
+        return 0
     if args.job == "merge_months":
         merged_table.merge_stored_months(spark, args.data_dir, args.output)
         return 0

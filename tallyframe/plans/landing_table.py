@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from tallyframe.operators.grouped import latest_per_key
-from tallyframe.sources.landing import loaded_with_arrival
+from tallyframe.sources.landing import LANDING_SCHEMA, loaded_with_arrival
 from tallyframe.sources.tables import SALES_KEY, read_table
+from tallyframe.sources.text_files import read_numbered_lines
 
 MERGED_COLUMNS = [
     *SALES_KEY,
@@ -103,6 +104,12 @@ def merge_landing_into_sales(current: DataFrame, loaded: DataFrame) -> DataFrame
     return merged.select(*MERGED_COLUMNS)
 
 
+def land_text_files(spark: SparkSession, folder: str, table_path: str, replace: bool = False) -> DataFrame:
+    """Take the text files below ``folder`` into a landing table at ``table_path``, one row per line, and return it."""
+    read_numbered_lines(spark, folder).write.mode("overwrite" if replace else "errorifexists").parquet(table_path)
+    return spark.read.schema(LANDING_SCHEMA).parquet(table_path)
+
+
 def landing_volume_by_arrival_hour(raw: DataFrame) -> DataFrame:
     """Landed lines and distinct files per hour of arrival (UTC), all traffic counted.
 

@@ -47,7 +47,8 @@ def _journal(spark: SparkSession, table_path: str) -> DataFrame | None:
 
 
 def _write_journal(spark: SparkSession, table_path: str, row: tuple) -> None:
-    spark.createDataFrame([row], JOURNAL_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table_path}/journal")
+    values = (F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(row, map(str.split, JOURNAL_SCHEMA.split(", "))))
+    spark.range(0, 1, 1, 1).select(*values).write.mode("append").parquet(f"{table_path}/journal")
 
 
 def create_merged_table(current: DataFrame, table_path: str) -> None:

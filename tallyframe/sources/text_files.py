@@ -9,7 +9,9 @@ CRLF line ends, reads every file of a folder and skips names starting with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote, urlsplit
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField, StructType
 
@@ -40,6 +42,31 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
 
 
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the files below ``folder``: ``file_name``, ``line_no``, ``line`` and ``arrived_at``.
+
+    ``folder`` is an absolute path or URI, and ``file_name`` the path below it. LF, CR or CRLF ends a line; a
+    byte-order mark at a file's start is dropped; blank lines count. ``line_no`` runs from 1 without gaps, also in
+    large files that many tasks read: each task numbers the lines of its own block, and one small aggregation gives
+    the number of lines in the blocks before it. ``arrived_at`` is when the file was last changed. The files must not
+    change while they are read; files whose names start with ``_`` or ``.`` are left out.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").text(folder)
+    where = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    root = "/" + unquote(urlsplit(folder).path).strip("/") + "/"
+    lines = files.select(
+        F.substring(where, F.locate(root, where) + F.lit(len(root)), F.length(where)).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+    )
+    blocks = lines.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_name", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return lines.join(blocks, ["file_name", "block"]).select("file_name", (F.col("at") + F.col("shift")).alias("line_no"), "line", "arrived_at")
+
+
 def read_sales(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """The eleven-field sales table from comma-separated files.
 
