@@ -27,12 +27,30 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tallyframe.plans import campaign, campaign_models, current_sales, incidents, landed_sales, landing_table, merged_table, numeric, price_reports, words
+from tallyframe.plans import (
+    campaign,
+    campaign_models,
+    conformed_sales,
+    current_sales,
+    demand_forecast,
+    incidents,
+    landed_sales,
+    landing_table,
+    merged_table,
+    numeric,
+    price_reports,
+    sales_changes,
+    word_index,
+    words,
+)
 from tallyframe.plans.text_jobs import REPORTS, run_text_job
 from tallyframe.sources.tables import read_table
 from tallyframe.streaming import jobs as streams
 
-PLAN_MODULES = [landed_sales, landing_table, merged_table, current_sales, price_reports, campaign, campaign_models, numeric, incidents, words]
+PLAN_MODULES = [
+    landed_sales, landing_table, merged_table, current_sales, sales_changes, conformed_sales, demand_forecast, price_reports, campaign, campaign_models,
+    numeric, incidents, words, word_index,
+]
 
 
 #: Streams that keep one result current.
