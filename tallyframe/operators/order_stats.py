@@ -2,9 +2,10 @@
 
 To find the value at rank r of a key holding n values:
 
-1. one aggregation gives n and two approximate quantiles around r/n
-   (``percentile_approx``; its rank error is at most n / accuracy), so the
-   value at rank r lies between them: the *band*;
+1. one aggregation gives n and approximate quantiles at growing distances
+   around r/n (``percentile_approx``; its rank error is at most n / accuracy).
+   The nearest two that are sure to lie three ranks or more apart from r
+   enclose its value: the *band*;
 2. a second aggregation counts, per key, the values below the band and the
    occurrences of each distinct value inside it; values outside the band
    collapse into one counter per key during the map-side partial
@@ -12,10 +13,7 @@ To find the value at rank r of a key holding n values:
 3. a running count over the band's distinct values (a few per key) finds
    the value whose cumulative count first reaches r.
 
-A key with no more values than the sketch can tell apart (``accuracy``) has
-its least and greatest value as its band.
-
-The result is exact. If a large key's target rank is not inside its band
+The result is exact. If a key's target rank is not inside its band
 (the sketch bound failed), that key is answered by the range-partitioned
 rank operator instead, so the answer stays exact either way. A hot key costs
 one sketch and one band, not a single giant task.
@@ -55,35 +53,37 @@ def order_statistics(
 
     NULL values must be removed by the caller; NaN is not supported.
     """
-    width = 2.0 / accuracy
     names = sorted(targets, key=lambda n: targets[n][0])
-    probs = [q for n in names for q in (max(0.0, targets[n][0] - width), min(1.0, targets[n][0] + width))]
+    # Distances from a target's probability, each twice the one before; the last reaches every value.
+    widths = [2.0 / accuracy * 2**i for i in range((accuracy // 2).bit_length() + 1)]
+    probs = [q for n in names for w in widths for q in (max(0.0, targets[n][0] - w), min(1.0, targets[n][0] + w))]
     sketch = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias(count_name),
         F.percentile_approx(value, F.array(*[F.lit(q) for q in probs]), accuracy).alias("_bounds"),
         *extra,
     )
     extras = [c for c in sketch.columns if c not in (*keys, count_name, "_bounds")]
+    step = F.greatest(F.lit(0), F.least(F.lit(len(widths) - 1), F.ceil(F.log2(3 / (F.col(count_name) * widths[0]))))).cast("int")
+    bound = lambda i, side: F.get("_bounds", 2 * (step + i * len(widths)) + side)
     # Pass 1: one small row per key, materialised so the steps below reuse it.
     stats = freeze(
         sketch.select(
             *keys,
             count_name,
             *extras,
-            *[F.col("_bounds")[2 * i].alias(f"_lo_{n}") for i, n in enumerate(names)],
-            *[F.col("_bounds")[2 * i + 1].alias(f"_hi_{n}") for i, n in enumerate(names)],
+            *[bound(i, 0).alias(f"_lo_{n}") for i, n in enumerate(names)],
+            *[bound(i, 1).alias(f"_hi_{n}") for i, n in enumerate(names)],
             *[targets[n][1](F.col(count_name)).cast("long").alias(f"_r_{n}") for n in names],
         )
     )
 
     bounds = stats.select(
         *[F.col(k).alias(f"_k_{k}") for k in keys],
-        F.col(count_name).alias("_kn"),
         *[c for n in names for c in (f"_lo_{n}", f"_hi_{n}")],
     )
     joined = df.select(*keys, value).join(bounds, _match(df, bounds, keys, "_k_"), "inner")
     v = F.col(value)
-    in_band = F.col("_kn") <= accuracy
+    in_band = F.lit(False)
     for n in names:
         in_band = in_band | v.between(F.col(f"_lo_{n}"), F.col(f"_hi_{n}"))
     # A value outside every band sorts as its gap: just after the highest band

@@ -48,8 +48,12 @@ def standardize(calls: DataFrame, features: list[str]) -> DataFrame:
     return out
 
 
+def _distance(z: list[str], centre: list[float]) -> Column:
+    return reduce(lambda a, b: a + b, [(F.col(c) - F.lit(v)) ** 2 for c, v in zip(z, centre)])
+
+
 def _nearest(z: list[str], centres: list[list[float]]) -> Column:
-    dists = [reduce(lambda a, b: a + b, [(F.col(c) - F.lit(v)) ** 2 for c, v in zip(z, centre)]) for centre in centres]
+    dists = [_distance(z, centre) for centre in centres]
     best = F.lit(0)
     best_d = dists[0]
     for i, d in enumerate(dists[1:], start=1):
@@ -58,40 +62,44 @@ def _nearest(z: list[str], centres: list[list[float]]) -> Column:
     return best
 
 
-def campaign_segments(calls: DataFrame, k: int = 4, seed: int = 7, attempts: int = 5) -> DataFrame:
+def campaign_segments(calls: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Assign every call to one of ``k`` k-means segments; ``call_id, segment``.
 
-    If a start leaves a segment empty, the next seed is tried.
+    No segment stays empty while there are ``k`` different calls: it starts again at the call farthest from its centre.
     """
     z = [f"z_{f}" for f in SEGMENT_FEATURES]
     data = freeze(standardize(calls.select("call_id", *SEGMENT_FEATURES), SEGMENT_FEATURES).select("call_id", *z))
-    for attempt in range(attempts):
-        assigned = _lloyd(data, z, k, seed + attempt)
-        if assigned is not None:
-            return assigned.select("call_id", F.col("segment").cast("int"))
-    raise RuntimeError(f"k-means left a segment empty in {attempts} starts; choose a smaller k")
+    if data.isEmpty():
+        return data.select("call_id", F.lit(0).alias("segment"))
+    vec = VectorAssembler(inputCols=z, outputCol="features").transform(data)
+    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(vec)
+    centres = _settled(data, z, [list(map(float, c)) for c in model.clusterCenters()], k)
+    return data.select("call_id", _nearest(z, centres).cast("int").alias("segment"))
 
 
-def _lloyd(data: DataFrame, z: list[str], k: int, seed: int) -> DataFrame | None:
-    """k-means|| start, then Lloyd steps until no call changes its segment.
+def _settled(data: DataFrame, z: list[str], centres: list[list[float]], k: int) -> list[list[float]]:
+    """Centres whose means leave every call in its segment.
 
-    Means depend in their last digits on the order in which rows arrive, so
-    equal centres are not waited for.
+    Each step is one aggregation. Means depend in their last digits on the order in which rows arrive, so equal
+    centres are not waited for.
     """
-    vec = VectorAssembler(inputCols=z, outputCol="features").transform(data)
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(vec)
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
-    if len(centres) < k:
-        return None
-    assigned = freeze(data.withColumn("segment", _nearest(z, centres)))
+    before = None
     while True:
-        means = {r["segment"]: [float(r[c]) for c in z] for r in assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in z]).collect()}
-        if len(means) < k:
-            return None
-        moved = freeze(assigned.withColumn("next", _nearest(z, [means[i] for i in range(k)])))
-        if moved.where("next <> segment").isEmpty():
-            return assigned
-        assigned = moved.drop("segment").withColumnRenamed("next", "segment")
+        segment = _nearest(z, centres)
+        moved = F.lit(True) if before is None else segment != _nearest(z, before)
+        found = data.groupBy(segment.alias("segment")).agg(F.count_if(moved).alias("moved"), *[F.avg(c).alias(c) for c in z])
+        found = found.orderBy("segment").collect()
+        if not any(r.moved for r in found):
+            return centres
+        means = [[float(r[c]) for c in z] for r in found]
+        before = centres if len(means) == len(centres) == k else None
+        while len(means) < k:
+            distance = F.array_min(F.array(*[_distance(z, mean) for mean in means]))
+            farthest = data.select(distance.alias("distance"), *z).orderBy(F.desc("distance"), *z).first()
+            if not farthest.distance:  # there are fewer different calls than segments
+                return means
+            means.append([float(farthest[c]) for c in z])
+        centres = means
 
 
 def subscription_pipeline() -> Pipeline:

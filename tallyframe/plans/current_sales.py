@@ -13,13 +13,14 @@ as an exact decimal (``decimal(28,2)``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.parsing import FOUR_DIGIT_YEAR_PATTERN, QUARTER_PATTERN
 from tallyframe.operators.grouped import latest_per_key, ratio_of_sums
 from tallyframe.operators.order_stats import exact_median, interpolated_quantiles
 from tallyframe.operators.ranks import number_rows
+from tallyframe.session import freeze
 from tallyframe.sources.tables import RETAIL_SALES_COLUMNS, SALES_KEY, read_table
 
 
@@ -165,6 +166,14 @@ def export_summary(current: DataFrame) -> DataFrame:
     )
 
 
+def _partition_name(value: str) -> Column:
+    """A partition value that tells an empty text from a missing one, which Spark would store together."""
+    return F.coalesce(F.concat(F.lit("is "), value), F.lit("null"))
+
+
+EXPORT_PARTITIONS = {"year_part": "year", "country_part": "retailer_country"}
+
+
 def export_sales_by_year_country(current: DataFrame, path: str) -> DataFrame:
     """Write ``current`` partitioned by year and country, replacing only the partitions present.
 
@@ -172,21 +181,27 @@ def export_sales_by_year_country(current: DataFrame, path: str) -> DataFrame:
     input stay untouched. The rows are range-partitioned on (year, country,
     record id): small partitions share a writer task, while a hot country
     spreads over several tasks instead of becoming one giant writer. Returns
-    the summary of what was written, read back from the written table.
+    the summary of what was written, read back from the written table
+    (:func:`read_exported_sales`).
     """
+    rows = current.withColumns({part: _partition_name(column) for part, column in EXPORT_PARTITIONS.items()})
     (
-        current.repartitionByRange("year", "retailer_country", "record_id")
+        rows.repartitionByRange(*EXPORT_PARTITIONS, "record_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "retailer_country")
+        .partitionBy(*EXPORT_PARTITIONS)
         .parquet(path)
     )
-    written = current.sparkSession.read.schema(current.schema).parquet(path)
-    present = current.select("year", "retailer_country").distinct()
-    cond = written["year"].eqNullSafe(present["year"]) & written["retailer_country"].eqNullSafe(
-        present["retailer_country"]
-    )
-    return export_summary(written.join(present, cond, "left_semi"))
+    present = rows.select(*EXPORT_PARTITIONS).distinct()
+    written = current.sparkSession.read.schema(rows.schema).parquet(path)
+    return export_summary(written.join(present, [*EXPORT_PARTITIONS], "left_semi"))
+
+
+def read_exported_sales(spark: SparkSession, path: str) -> DataFrame:
+    """The exported rows with all their values as they were."""
+    columns = {"record_id": "long", "revenue": "decimal(18,2)", "quantity": "double", "gross_margin": "double", "loaded_at": "timestamp"}
+    schema = ", ".join(f"{c} {columns.get(c, 'string')}" for c in [*RETAIL_SALES_COLUMNS, *EXPORT_PARTITIONS])
+    return spark.read.schema(schema).parquet(path).select(*RETAIL_SALES_COLUMNS)
 
 
 # Prices ----------------------------------------------------------------------
@@ -252,14 +267,14 @@ def unit_prices(current: DataFrame) -> DataFrame:
 
 def median_unit_price_by_product(current: DataFrame) -> DataFrame:
     """Exact median unit price per product (skew-safe: a hot product spreads over tasks)."""
-    return exact_median(unit_prices(current), ["product"], "unit_price", "median_unit_price", "records").select(
+    return exact_median(freeze(unit_prices(current)), ["product"], "unit_price", "median_unit_price", "records").select(
         "product", "records", "median_unit_price"
     )
 
 
 def unit_price_outliers(current: DataFrame, k: float = 1.5) -> DataFrame:
     """Records whose unit price lies outside ``[Q1 - k*IQR, Q3 + k*IQR]`` of their product."""
-    prices = unit_prices(current)
+    prices = freeze(unit_prices(current))  # the sales are read once for all passes over the prices
     fences = interpolated_quantiles(prices, ["product"], "unit_price", {"q1": 0.25, "q3": 0.75}).select(
         F.col("product").alias("_p"),
         (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("lower"),

@@ -193,7 +193,8 @@ SUMS = {
     "revenue": "decimal(28,2)",
     "priced": "long",
     "priced_revenue": "decimal(28,2)",
-    "priced_quantity": "double",
+    "priced_quantity": "decimal(38,12)",
+    "quantity_rest": "double",
 }
 
 
@@ -205,13 +206,16 @@ def _changed_sums(changes: DataFrame, keys: list[str]) -> DataFrame:
     signed = lambda value, where: F.sum(F.when(where, F.when(F.col("sign") > 0, value).otherwise(-value)))
     revenue, quantity, one = F.col("revenue"), F.col("quantity"), F.lit(1)
     both = revenue.isNotNull() & quantity.isNotNull()
+    # Corrections take off what was added, so quantities are summed exactly; only what no decimal holds is left to a double.
+    exact = F.coalesce(quantity.try_cast("decimal(26,12)"), F.lit(0).cast("decimal(26,12)"))
     return lines.groupBy(*keys).agg(
         F.sum("sign").alias("lines"),
         signed(one, revenue.isNotNull()).alias("revenues"),
         signed(revenue, revenue.isNotNull()).alias("revenue"),
         signed(one, both).alias("priced"),
         signed(revenue, both).alias("priced_revenue"),
-        signed(quantity, both).alias("priced_quantity"),
+        signed(exact, both).alias("priced_quantity"),
+        signed(quantity - exact.cast("double"), both).alias("quantity_rest"),
     )
 
 
@@ -243,7 +247,7 @@ def start_revenue_by_country(spark, source, result_path, checkpoint, once=True,
 
 
 def _prices(totals: DataFrame) -> DataFrame:
-    price = F.try_divide(F.col("priced_revenue").cast("double"), F.col("priced_quantity"))
+    price = F.try_divide(F.col("priced_revenue").cast("double"), F.col("priced_quantity").cast("double") + F.col("quantity_rest"))
     return totals.select("country", "product", F.when(F.col("priced") > 0, price).alias("avg_price"))
 
 

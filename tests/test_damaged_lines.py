@@ -1,5 +1,6 @@
 """Lines as damaged or unusual files hold them; all values are made up for the tests."""
 
+import datetime
 import random
 import statistics
 
@@ -41,12 +42,10 @@ def test_doubled_quotes_in_sales_files(spark, tmp_path):
 
 def test_merge_keeps_rows_without_a_quarter(spark, tmp_path):
     blank = dict.fromkeys(MERGED_SCHEMA.fieldNames())
-    current = spark.createDataFrame([], MERGED_SCHEMA).withColumn("loaded_at", F.col("version_at"))
+    loaded = datetime.datetime(2012, 7, 1)
+    rows = [tuple((blank | {"product": f"p{i}", "quarter": q, "version_at": loaded}).values()) for i, q in enumerate([None, None, "Q1 2012", "Q2 2012"])]
     path = str(tmp_path / "table")
-    create_merged_table(current.withColumn("source_file", F.col("file_name")), path)
-    rows = [tuple((blank | {"product": f"p{i}", "quarter": q, "origin": "table"}).values()) for i, q in enumerate([None, None, "Q1 2012", "Q2 2012"])]
-    stored = spark.createDataFrame(rows, MERGED_SCHEMA)
-    stored.withColumn("quarter_key", F.coalesce(F.concat(F.lit("is "), "quarter"), F.lit("null"))).write.mode("append").partitionBy("quarter_key").parquet(path)
+    create_merged_table(spark.createDataFrame(rows, MERGED_SCHEMA).withColumn("loaded_at", F.col("version_at")), path)
     line = "A,Web,Shop,L,T,new,2012,,1.50,2,0.5"
     landed = spark.sql("select 'f.csv' file_name, 1L line_no, timestamp'2013-01-01 00:00:00' arrived_at").withColumn("line", F.lit(line))
     once = sorted((str(r.quarter), r["product"]) for r in merge_into_table(spark, path, landed).collect())

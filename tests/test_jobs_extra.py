@@ -70,7 +70,7 @@ def test_export_replaces_only_present_partitions(spark, sf001, tmp_path):
     assert rows(first) == rows(current_sales.export_summary(cur))
     chile = cur.where(F.col("retailer_country") == "Chile").limit(3)
     current_sales.export_sales_by_year_country(chile, path)
-    back = spark.read.schema(cur.schema).parquet(path)
+    back = current_sales.read_exported_sales(spark, path)
     assert back.where(F.col("retailer_country") != "Chile").count() == cur.where(F.col("retailer_country") != "Chile").count()
     assert back.where(F.col("retailer_country").isNull()).count() == cur.where(F.col("retailer_country").isNull()).count()
     touched = {r["year"] for r in chile.select("year").distinct().collect()}
@@ -78,6 +78,15 @@ def test_export_replaces_only_present_partitions(spark, sf001, tmp_path):
     assert chile_rows == 3
 
 
+def test_export_tells_empty_from_missing_text(spark, sf001, tmp_path):
+    cur = current_sales.current_sales(current_sales.retail_sales(spark, sf001)).limit(12)
+    odd = F.element_at(F.array(F.lit(None), F.lit(""), F.lit("null"), F.lit("a/b=c "), F.lit("A/B=C ")), F.col("record_id").cast("int") % 5 + 1)
+    cur = spark.createDataFrame(cur.withColumns({"year": odd, "retailer_country": odd}).collect(), cur.schema)
+    summary = current_sales.export_sales_by_year_country(cur, str(tmp_path / "export"))
+    assert rows(current_sales.read_exported_sales(spark, str(tmp_path / "export"))) == rows(cur)
+    assert rows(summary) == rows(current_sales.export_summary(cur))
+
+
 def test_merge_into_table_is_idempotent(spark, sf001, tmp_path):
     cur = current_sales.current_sales(current_sales.retail_sales(spark, sf001))
     raw = read_table(spark, sf001, "sales_landing")

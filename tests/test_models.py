@@ -5,7 +5,7 @@ import os
 import numpy as np
 
 from tallyframe.plans.campaign import calls
-from tallyframe.plans.campaign_models import SEGMENT_FEATURES, campaign_segments, campaign_subscription_model, score_calls, holdout_split
+from tallyframe.plans.campaign_models import SEGMENT_FEATURES, _settled, campaign_segments, campaign_subscription_model, score_calls, holdout_split
 
 
 def auc(labels, scores):
@@ -52,3 +52,13 @@ def test_subscription_scores_rank_and_calibrate(spark, tmp_path):
     assert abs(truth["score"].mean() - truth["subscribed"].mean()) <= 0.03
     again = score_calls(model_path, holdout_split(c)[1]).toPandas().merge(scored, on="call_id")
     assert np.allclose(again["score_x"], again["score_y"])
+
+
+def test_an_empty_segment_starts_again(spark):
+    rows = [(i, float(x), 0.0, 0.0) for i, x in enumerate([0, 1, 2, 3, 100, 101, 500, 501, 900])]
+    data = spark.createDataFrame(rows, "call_id long, a double, b double, c double")
+    centres = _settled(data, ["a", "b", "c"], [[0.0, 0, 0], [5000.0, 0, 0], [6000.0, 0, 0], [7000.0, 0, 0]], 4)
+    assert sorted(round(c[0], 6) for c in centres) == [1.5, 100.5, 500.5, 900.0]
+    same = spark.createDataFrame([(i, 5.0, 1.0, 0.0) for i in range(9)], "call_id long, duration double, campaign double, previous double")
+    assert {r.segment for r in campaign_segments(same).collect()} == {0}
+    assert campaign_segments(same.limit(0)).collect() == []

@@ -1,5 +1,7 @@
 """Streaming jobs: stop and restart over arriving files; the result equals the batch job."""
 
+import datetime
+
 from tallyframe.plans.campaign import campaign_duration_range
 from tallyframe.plans.landed_sales import (
     avg_price_by_country_product,
@@ -88,3 +90,16 @@ def test_a_corrected_delivery_replaces_the_first(spark, tmp_path):
     assert rows(jobs.read_ingested(spark, quarantine, QUARANTINE_COLUMNS)) == rows(quarantine_sales_lines(raw))
     for start, batch in expected.items():
         assert rows(spark.read.parquet(paths[start][0]).select(*batch.columns)) == rows(batch), start.__name__
+
+
+def test_quantities_corrected_to_nothing_give_no_price(spark, tmp_path):
+    src, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
+    line = lambda quantity: f"DE,Web,Shop,Line,Type,Tent,2013,Q1 2013,10.00,{quantity},0.5"
+    steps = [[0.1, 0.2, 0.3], [0, 0.2, 0.3], [0, 0, 0.3], [0, 0, 0]]
+    for at, quantities in enumerate(steps):  # made-up deliveries, each correcting one more line
+        lines = [("f", n, line(q), datetime.datetime(2013, 1, 1 + at)) for n, q in enumerate(quantities, 1)]
+        spark.createDataFrame(lines, jobs.LANDING_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        jobs.start_avg_price_by_country_product(spark, src, out, ckpt)
+        batch = avg_price_by_country_product(load_sales_landing(spark.read.parquet(src)))
+        assert rows(spark.read.parquet(out)) == rows(batch)
+    assert spark.read.parquet(out).first().avg_price is None
