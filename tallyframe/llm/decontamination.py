@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.staging import stored
 from tallyframe.llm.text_batches import LOWER, RangeHash, frugal, give_back, slices, word_bounds
 
 FEATURE_BITS = 11
@@ -240,7 +241,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", cos
     unbroken. ASCII case and punctuation do not matter. NULL texts and texts without words hold nothing and are held by
     nothing; repeated rows are searched each; an empty table gives no rows. A column ``leaks`` of the input is replaced.
 
-    The benchmark is searched for in blocks of 20,000 passages, each in a pass of its own over the documents.
+    The benchmark is searched for in blocks of 20,000 passages, each in a pass of its own over the documents, so no task
+    holds more than one. What a pass found is written to the shared folder, with the documents, before the next one.
     """
     texts = docs.select(F.col(text).alias("text"))
     weight = inverse_frequency(texts)
@@ -248,8 +250,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", cos
     names = [c for c in docs.columns if c != "leaks"]
     kind = benchmark.schema["item_id"].dataType.simpleString()
     empty = F.array().cast(f"array<struct<item_id:{kind},share:double>>")
-    found = docs.select(*names, empty.alias("leaks"))
+    found, shared = docs.select(*names, empty.alias("leaks")), None
     for items in batched(benchmark.select("item_id", "text").toLocalIterator(), ITEMS_AT_ONCE):
+        if shared:
+            found = stored(found, "leaks")
+            shared.unpersist()
         shared = docs.sparkSession.sparkContext.broadcast((Passages.of([tuple(i) for i in items], space), space))
         search = _searcher(shared, found.schema["leaks"].dataType, cosine, share, share_with_answer, answer_words)
         found = found.select(*names, F.concat("leaks", search(F.col(text))).alias("leaks"))
@@ -284,7 +289,7 @@ def _searcher(shared, returns, cosine: float, share: float, share_with_answer: f
         give_back()
         return pa.array(found, pa.list_(pa.struct([("item_id", _arrow(returns)), ("share", pa.float64())])))
 
-    return search
+    return search.asNondeterministic()  # else Spark would search again for each filter on the result
 
 
 def _arrow(returns) -> pa.DataType:

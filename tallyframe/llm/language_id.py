@@ -158,6 +158,7 @@ def identify(docs: DataFrame, trees: ContextTrees | None, text: str = "text") ->
         give_back()
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
+    judge = judge.asNondeterministic()  # else Spark would judge again for each filter on the result
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     judged = docs.select(*kept, has_letter.alias("_letters"), judge(F.lower(text)).alias("_found"))
     return judged.select(*kept, F.when(F.col("_letters"), F.col("_found.lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),

@@ -1,7 +1,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyframe.llm import decontamination
 from tallyframe.llm.decontamination import common_words, find_leaks
 
 
@@ -64,3 +66,14 @@ def test_reworded_passages_are_found_at_any_offset(spark, changed):
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
     rows = find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
     assert sum(r.doc_id % 40 in [leak.item_id for leak in r.leaks] for r in rows) >= 190
+
+
+def test_blocks_of_passages_are_searched_one_at_a_time(spark, monkeypatch, capsys):
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 2)
+    rng = random.Random(6)
+    passages = [" ".join(f"w{rng.randrange(900)}" for _ in range(40)) for _ in range(5)]  # made-up passages
+    docs = spark.createDataFrame([(i, f"Before that: {p} and after.") for i, p in enumerate(passages)] + [(9, "nothing here")], "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame(list(enumerate(passages)), "item_id long, text string"))
+    assert {r.doc_id: [x.item_id for x in r.leaks] for r in found.collect()} == {i: [i] for i in range(5)} | {9: []}
+    found.select("doc_id", F.explode("leaks")).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
