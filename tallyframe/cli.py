@@ -33,6 +33,7 @@ from tallyframe.plans import (
     conformed_sales,
     current_sales,
     demand_forecast,
+    incident_topics,
     incidents,
     landed_sales,
     landing_table,
@@ -49,7 +50,7 @@ from tallyframe.streaming import jobs as streams
 
 PLAN_MODULES = [
     landed_sales, landing_table, merged_table, current_sales, sales_changes, conformed_sales, demand_forecast, price_reports, campaign, campaign_models,
-    numeric, incidents, words, word_index,
+    numeric, incidents, incident_topics, words, word_index,
 ]
 
 

@@ -24,9 +24,9 @@ from tallyframe.sources.landing import LOADED_COLUMNS, QUARANTINE_COLUMNS, load_
 from tallyframe.sources.tables import read_table
 
 
-def landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed landed sales lines of the data folder."""
-    return load_sales_landing(read_table(spark, data_dir, "sales_landing"))
+def landed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Typed landed sales lines of the data folder: all their columns, or those named."""
+    return load_sales_landing(read_table(spark, data_dir, "sales_landing"), list(columns) or LOADED_COLUMNS)
 
 
 def write_landing_load(raw: DataFrame, table_path: str, quarantine_path: str, replace: bool = False) -> None:
@@ -148,6 +148,9 @@ def write_priciest_report(best: DataFrame, path: str, replace: bool = False) ->
 # Jobs over a data folder --------------------------------------------------
 
 
+PRICED = ["country", "product", "revenue", "quantity"]
+
+
 def load_sales_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed(spark, data_dir)
 
@@ -161,36 +164,36 @@ def quarantine_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue_by_country(landed(spark, data_dir))
+    return revenue_by_country(landed(spark, data_dir, "country", "revenue"))
 
 
 def revenue_by_country_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue_by_country_year(landed(spark, data_dir))
+    return revenue_by_country_year(landed(spark, data_dir, "country", "year", "revenue"))
 
 
 def avg_price_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return avg_price_by_country(landed(spark, data_dir))
+    return avg_price_by_country(landed(spark, data_dir, "country", "revenue", "quantity"))
 
 
 def avg_price_by_country_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return avg_price_by_country_product(landed(spark, data_dir))
+    return avg_price_by_country_product(landed(spark, data_dir, *PRICED))
 
 
 def priciest_market_per_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return priciest_market_per_product(landed(spark, data_dir))
+    return priciest_market_per_product(landed(spark, data_dir, *PRICED))
 
 
 def mean_unit_price_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mean_unit_price_by_country(landed(spark, data_dir))
+    return mean_unit_price_by_country(landed(spark, data_dir, "country", "revenue", "quantity"))
 
 
 def avg_price_text_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return avg_price_text_report(avg_price_by_country_product(landed(spark, data_dir)))
+    return avg_price_text_report(avg_price_by_country_product(landed(spark, data_dir, *PRICED)))
 
 
 def priciest_market_text_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return numbered_report(priciest_report_lines(priciest_market_per_product(landed(spark, data_dir))))
+    return numbered_report(priciest_report_lines(priciest_market_per_product(landed(spark, data_dir, *PRICED))))
 
 
 def avg_prices_by_product_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return avg_prices_by_product_order(avg_price_by_country_product(landed(spark, data_dir)))
+    return avg_prices_by_product_order(avg_price_by_country_product(landed(spark, data_dir, *PRICED)))

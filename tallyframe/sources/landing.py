@@ -16,7 +16,7 @@ so bad input is set aside instead of lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -107,16 +107,29 @@ def parse_landing(raw: DataFrame) -> DataFrame:
     return classify_lines(latest_delivery(raw)).where(~F.col("is_header"))
 
 
-def load_sales_landing(raw: DataFrame) -> DataFrame:
-    """Typed sales lines: one row per de-duplicated line with exactly eleven fields."""
-    return parse_landing(raw).where(F.col("country").isNotNull()).select(*LOADED_COLUMNS)
+def _latest_parsed(raw: DataFrame, wanted: Column, columns: list[str]) -> DataFrame:
+    """``columns`` of every line whose latest delivery is ``wanted``, with its arrival.
+
+    Lines are parsed before they are grouped, so the shuffle carries only the columns asked for, and of other lines
+    just their arrival. Exact copies collapse before it.
+    """
+    own = [c for c in columns if c not in ("file_name", "line_no")]
+    version = F.struct("arrived_at", F.when(wanted, F.struct(*own)).alias("row")).alias("latest")
+    latest = classify_lines(raw).select("file_name", "line_no", version).groupBy("file_name", "line_no").agg(F.max("latest").alias("latest"))
+    row = {c: F.col(f"latest.row.{c}").alias(c) for c in own}
+    return latest.where("latest.row is not null").select(*(row.get(c, c) for c in columns), "latest.arrived_at")
 
 
-def loaded_with_arrival(raw: DataFrame) -> DataFrame:
-    """Like :func:`load_sales_landing`, keeping ``arrived_at`` of the latest delivery."""
-    return parse_landing(raw).where(F.col("country").isNotNull()).select(*LOADED_COLUMNS, "arrived_at")
+def loaded_with_arrival(raw: DataFrame, columns: list[str] = LOADED_COLUMNS) -> DataFrame:
+    """Like :func:`load_sales_landing`, with ``arrived_at`` of the latest delivery."""
+    return _latest_parsed(raw, ~F.col("is_header") & F.col("country").isNotNull(), columns)
+
+
+def load_sales_landing(raw: DataFrame, columns: list[str] = LOADED_COLUMNS) -> DataFrame:
+    """Typed sales lines: one row per de-duplicated line with exactly eleven fields."""
+    return loaded_with_arrival(raw, columns).select(*columns)
 
 
 def quarantine_sales_lines(raw: DataFrame) -> DataFrame:
     """Every landed line that cannot be loaded cleanly, with its reason."""
-    return parse_landing(raw).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return _latest_parsed(raw, ~F.col("is_header") & F.col("reason").isNotNull(), QUARANTINE_COLUMNS).select(*QUARANTINE_COLUMNS)

@@ -1,9 +1,11 @@
 """Plan shape and the laws that tie the jobs together."""
 
+import re
 
 from pyspark.sql import functions as F
 
 from tallyframe.plans import current_sales, landed_sales, numeric, words
+from tallyframe.sources.landing import load_sales_landing
 from tallyframe.sources.tables import read_table
 
 from helpers import rows
@@ -78,7 +80,6 @@ def test_word_counts_add_up_to_token_count(spark, sf001):
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     raw = read_table(spark, sf001, "sales_landing")
-    from tallyframe.sources.landing import load_sales_landing
 
     base = rows(landed_sales.priciest_market_per_product(load_sales_landing(raw)))
     for n in (1, 3, 17):
@@ -86,3 +87,19 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     sales = read_table(spark, sf001, "retail_sales")
     med = rows(current_sales.median_unit_price_by_product(current_sales.current_sales(sales)))
     assert rows(current_sales.median_unit_price_by_product(current_sales.current_sales(sales.repartition(5)))) == med
+
+
+def test_landed_sales_jobs_shuffle_no_raw_line(spark, sf001, capsys):
+    for job in (landed_sales.revenue_by_country_job, landed_sales.priciest_market_per_product_job):
+        job(spark, sf001).explain("formatted")
+        plan = capsys.readouterr().out
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+        assert shuffled and not any(re.search(r"\b(line|clean|_fields)#", columns) for columns in shuffled)
+
+
+def test_a_bad_latest_delivery_withdraws_a_line(spark):
+    line = "DE,Web,Shop,Line,Type,Tent,2013,Q1 2013,{},1,0.5"  # made-up deliveries
+    rows_ = [("f", 1, line.format("10.00"), 1), ("f", 1, "cut", 2), ("f", 2, line.format("3.00"), 1), ("f", 2, line.format("4.00"), 2), ("f", 3, line.format("bad"), 1)]
+    raw = spark.createDataFrame(rows_, "file_name string, line_no long, line string, at long").selectExpr("file_name", "line_no", "line", "timestamp_seconds(at) arrived_at")
+    loaded = load_sales_landing(raw, ["country", "revenue"])
+    assert [(r.country, float(r.total_revenue)) for r in landed_sales.revenue_by_country(loaded).collect()] == [("DE", 4.0)]
