@@ -83,7 +83,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "warc")
     warc.write_archives(read_table(spark, data_dir, "pages"), f"{path}/streams", date="2024-01-01T00:00:00Z")
     records = warc.read_records(warc.normalise_archives(spark, f"{path}/streams", path))
-    page = lambda name: F.regexp_extract(name, r"<urn:page:(-?\d+)>", 1).cast("long")
+    page = lambda name: F.regexp_extract(name, r"<urn:page:(-?\d+)>", 1).try_cast("long")
     revisit = F.col("record_type") == "revisit"
     return records.select(
         page("record_id").alias("page_id"),

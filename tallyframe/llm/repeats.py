@@ -1,11 +1,12 @@
 """Remove byte strings that occur more than once anywhere in a corpus.
 
-Prefix doubling over positions: a position's rank names the string that starts
-there, and ranks of a longer length are made of pairs of shorter ones. Only
-positions whose rank is shared go on to the next length. To spare most of the
-corpus the first sorts, the first ranks are taken only at anchors: positions
-picked by the text itself, so that equal 200-byte strings hold the same anchor
-at the same place. Ranks are 64-bit fingerprints, always compared in pairs.
+A position's rank names the string that starts there: a 64-bit fingerprint. It
+is first taken for three quarters of the length, and only at anchors: positions
+picked by the text itself, so that equal strings of the full length hold the
+same anchor at the same place. Positions around anchors whose rank is shared are
+ranked again by the pair of ranks of their two halves. These two steps stand for
+the rounds of prefix doubling, which would rank and sort every position of the
+corpus at each of the lengths 1, 2, 4 and so on.
 """
 
 from __future__ import annotations

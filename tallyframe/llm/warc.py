@@ -36,7 +36,8 @@ def write_archives(pages: DataFrame, path: str, *, date: str, min_revisit_bytes:
 
     The payload is the html in UTF-8; NULL counts as empty. Of the records with one payload of at least
     ``min_revisit_bytes`` bytes, the one with the largest page_id is a response and the others revisit it, without
-    the payload. Rows with one page_id and payload are all responses or all revisits. An empty table writes no record.
+    the payload. Rows with one page_id and payload are all responses or all revisits. A row without a page_id is a response whose
+    record id ends in ``page:``. An empty table writes no record.
     """
     payload = F.coalesce("html", F.lit(""))
     marked = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("html"), payload_digest(payload).alias("digest"))
@@ -51,7 +52,7 @@ def write_archives(pages: DataFrame, path: str, *, date: str, min_revisit_bytes:
                                           f"{end}WARC-Refers-To: <urn:page:"), F.col("first_id").cast("string"), F.lit(f">{end}"))).otherwise("")
     record = F.concat(
         F.lit(f"WARC/1.1{end}WARC-Type: "), F.when(again, "revisit").otherwise("response"),
-        F.lit(f"{end}WARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"), F.lit(f">{end}WARC-Date: {date}{end}WARC-Target-URI: "),
+        F.lit(f"{end}WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(f">{end}WARC-Date: {date}{end}WARC-Target-URI: "),
         F.regexp_replace("url", r"[\r\n]", ""), F.lit(f"{end}WARC-Payload-Digest: sha1:"), F.col("digest"), F.lit(end), refers,
         F.lit(f"Content-Type: application/http; msgtype=response{end}Content-Length: "), F.octet_length(block).cast("string"), F.lit(end * 2),
         block, F.lit("\r\n\r"))  # the writer ends each row with the last line feed
@@ -72,7 +73,10 @@ def _headers(lines: Iterable[bytes]) -> dict[str, str]:
 
 
 def _records(lines: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Split a stream of lines (without their line feeds) into records with their headers."""
+    """Split a stream of lines (without their line feeds) into records with their headers.
+
+    A record that the end of the stream cuts off is left out.
+    """
     for line in lines:
         if not line.strip():
             continue
@@ -81,12 +85,16 @@ def _records(lines: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
             head.append(line)
             if not line.strip():
                 break
+        else:
+            return
         headers = _headers(head[1:-1])
         left, body = int(headers.get("content-length", 0)), []
         while left > 0:
-            line = next(lines) + b"\n"
-            body.append(line[:left])
-            left -= len(line)
+            line = next(lines, None)
+            if line is None:
+                return
+            body.append((line + b"\n")[:left])
+            left -= len(line) + 1
         yield headers, b"\n".join(head) + b"\n" + b"".join(body) + b"\r\n\r\n"
 
 
@@ -96,7 +104,7 @@ def normalise_archives(spark: SparkSession, source: str, path: str) -> DataFrame
     Every archive is inflated once, as a stream, so memory is bounded by its largest record. The new archives lie in
     ``path``/archives and the index in ``path``/index; the index (archive, offset, length, record_type, target) is
     returned. An archive is written under a name of its own and renamed when complete, so a task that is run again
-    leaves whole files. An empty source gives an empty index.
+    leaves whole files. A record that an archive's end cuts off is left out. An empty source gives an empty index.
     """
     out = f"{path}/archives"
     store, folder = _store(out)
