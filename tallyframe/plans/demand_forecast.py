@@ -39,17 +39,15 @@ def forecast_units(units: DataFrame, quarters: int = 4) -> DataFrame:
 
     Every product in ``units`` gets a forecast; one without sales in the learned quarters is forecast at 0.
     """
-    last = units.agg(F.max("at").alias("last"))
-    recent = F.col("at") > F.col("last") - LEARNED_QUARTERS
-    products = units.crossJoin(F.broadcast(last)).groupBy("product", "last").agg(F.coalesce(F.sum(F.when(recent, F.col("units"))), F.lit(0.0)).alias("own"))
-    totals = units.crossJoin(F.broadcast(last)).where(recent).groupBy("at").agg(F.sum("units").alias("total"))
-    line = totals.agg(
-        F.sum("total").alias("all"), F.avg("total").alias("mean"), F.avg("at").alias("middle"),
-        F.coalesce(F.regr_slope("total", F.col("at").cast("double")), F.lit(0.0)).alias("slope"),
-    )
-    ahead = products.crossJoin(F.broadcast(line)).withColumn("at", F.explode(F.sequence(F.col("last") + 1, F.col("last") + quarters)))
-    expected = F.col("mean") + F.col("slope") * (F.col("at") - F.col("middle"))
-    share = F.coalesce(F.try_divide(F.col("own"), F.col("all")), F.lit(0.0))
+    last = units.select(F.max("at")).scalar()
+    recent = F.col("at") > last - LEARNED_QUARTERS
+    products = units.groupBy("product").agg(F.coalesce(F.sum(F.when(recent, F.col("units"))), F.lit(0.0)).alias("own"))
+    totals = units.where(recent).groupBy("at").agg(F.sum("units").alias("total"))
+    slope = F.coalesce(F.regr_slope("total", F.col("at").cast("double")), F.lit(0.0))
+    line = totals.select(F.struct(F.sum("total").alias("all"), F.avg("total").alias("mean"), F.avg("at").alias("middle"), slope.alias("slope"))).scalar()
+    ahead = products.withColumn("line", line).withColumn("at", F.explode(F.sequence(last + 1, last + quarters)))
+    expected = F.col("line.mean") + F.col("line.slope") * (F.col("at") - F.col("line.middle"))
+    share = F.coalesce(F.try_divide(F.col("own"), F.col("line.all")), F.lit(0.0))
     return ahead.select("product", quarter_name(F.col("at")).alias("quarter"), F.greatest(share * expected, F.lit(0.0)).alias("forecast_units"))
 
 

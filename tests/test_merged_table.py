@@ -38,6 +38,18 @@ DELIVERIES = [
     ("b", 1, line("DE", revenue="99.00"), 4), ("a", 1, "cut,off", 6), ("a", 2, line("FR"), 7), ("b", 1, "", 8), ("a", 2, "", 8),
 ]
 
+month = lambda m: datetime.date(2013, m, 1)
+
+#: What each month changes, from two stored sales (DE and IT) on.
+JOURNAL = [
+    (month(2), 2, 1, 1, 0, 3),  # FR is new, DE has another revenue
+    (month(3), 1, 1, 1, 0, 4),  # US is new, DE is as it was stored
+    (month(4), 2, 1, 1, 1, 4),  # US moves to another quarter, DE changes
+    (month(6), 1, 0, 0, 1, 3),
+    (month(7), 1, 0, 0, 0, 3),
+    (month(8), 2, 0, 1, 1, 2),
+]
+
 
 def at_once(current, raw):
     return rows(merge_landing_into_sales(current, loaded_with_arrival(raw)))
@@ -58,24 +70,15 @@ def test_journal(spark, tmp_path):
     path = str(tmp_path / "t")
     create_merged_table(sales(spark, "DE", "IT"), path)
     journal = merge_by_month(spark, path, landing(spark, *DELIVERIES))
-    month = lambda m: datetime.date(2013, m, 1)
-    expected = [
-        (month(2), 2, 1, 1, 0, 3),  # FR is new, DE has another revenue
-        (month(3), 1, 1, 1, 0, 4),  # US is new, DE is as it was stored
-        (month(4), 2, 1, 1, 1, 4),  # US moves to another quarter, DE changes
-        (month(6), 1, 0, 0, 1, 3),
-        (month(7), 1, 0, 0, 0, 3),
-        (month(8), 2, 0, 1, 1, 2),
-    ]
-    assert sorted(map(tuple, journal.collect())) == expected
-    assert sorted(map(tuple, merge_by_month(spark, path, landing(spark, *DELIVERIES)).collect())) == expected
+    assert sorted(map(tuple, journal.collect())) == JOURNAL
+    assert sorted(map(tuple, merge_by_month(spark, path, landing(spark, *DELIVERIES)).collect())) == JOURNAL
 
 
 @pytest.mark.parametrize("stop", ["landed", "changes", "sales"])
 def test_a_stopped_run_is_run_again(spark, tmp_path, monkeypatch, stop):
-    current, path = sales(spark, "DE", "IT"), str(tmp_path / "t")
+    current, path, raw = sales(spark, "DE", "IT"), str(tmp_path / "t"), landing(spark, *DELIVERIES[:5])
     create_merged_table(current, path)
-    merge_by_month(spark, path, landing(spark, *DELIVERIES[:2]))
+    merge_by_month(spark, path, landing(spark, *DELIVERIES[:3]))
 
     def stopped(*_):
         raise KeyboardInterrupt
@@ -83,12 +86,9 @@ def test_a_stopped_run_is_run_again(spark, tmp_path, monkeypatch, stop):
     at = {"landed": "_changes", "changes": "freeze", "sales": "_write_journal"}[stop]
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(merged_table, at, stopped)
-        merge_by_month(spark, path, landing(spark, *DELIVERIES))
-    found = merge_by_month(spark, path, landing(spark, *DELIVERIES))
-    again = str(tmp_path / "again")
-    create_merged_table(current, again)
-    assert rows(found) == rows(merge_by_month(spark, again, landing(spark, *DELIVERIES)))
-    assert rows(read_merged_table(spark, path)) == rows(read_merged_table(spark, again)) == at_once(current, landing(spark, *DELIVERIES))
+        merge_by_month(spark, path, raw)
+    assert sorted(map(tuple, merge_by_month(spark, path, raw).collect())) == JOURNAL[:3]
+    assert rows(read_merged_table(spark, path)) == at_once(current, raw)
 
 
 def test_stored_months(spark, odd, tmp_path):
