@@ -11,6 +11,7 @@ Text files, merges and streams:
 
     python -m tallyframe.cli revenue_by_country /exports/sales.csv /out/report --from-text
     python -m tallyframe.cli column_min_max_double /exports/matrix /out/report --from-text --strict
+    python -m tallyframe.cli project_fields /exports/calls.csv /out/calls --fields month=3:string,duration=5:int
     python -m tallyframe.cli land_text_files /exports/sales /data/warehouse/sales_landing.parquet
     python -m tallyframe.cli merge_into_table /data/warehouse /tables/sales
     python -m tallyframe.cli merge_months /data/warehouse /tables/sales
@@ -23,10 +24,12 @@ A stream processes the files that are there and stops, or with
 from __future__ import annotations
 
 import argparse
+import re
 import sys
 
 from pyspark.sql import SparkSession
 
+from tallyframe.functions.parsing import project_fields
 from tallyframe.plans import (
     campaign,
     campaign_models,
@@ -46,6 +49,7 @@ from tallyframe.plans import (
 )
 from tallyframe.plans.text_jobs import REPORTS, run_text_job
 from tallyframe.sources.tables import read_table
+from tallyframe.sources.text_files import read_lines
 from tallyframe.streaming import jobs as streams
 
 PLAN_MODULES = [
@@ -85,6 +89,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     parser.add_argument("--from-text", action="store_true", help="read the lines of a text file or folder and write a text report: " + ", ".join(REPORTS))
     parser.add_argument("--strict", action="store_true", help="with --from-text: fail on a bad line (duration and column jobs)")
+    parser.add_argument("--single-file", action="store_true", help="with --from-text: write the report as one sorted file")
+    parser.add_argument("--fields", help="with project_fields: the columns to keep, as name=position:type,... (positions from 1)")
     parser.add_argument("--checkpoint", help="a stream's checkpoint folder; streams: stream_landing_ingest, " + ", ".join(STREAMS))
     parser.add_argument("--quarantine", help="where stream_landing_ingest puts lines that can't be loaded")
     parser.add_argument("--continuous", action="store_true", help="keep a stream waiting for more files")
@@ -93,21 +99,29 @@ def main(argv: list[str] | None = None) -> int:
     if args.list:
         print("\n".join(sorted(available)))
         return 0
-    known = REPORTS if args.from_text else [*available, *STREAMS, "stream_landing_ingest", "merge_into_table", "merge_months", "land_text_files"]
+    known = REPORTS if args.from_text else [*available, *STREAMS, "stream_landing_ingest", "merge_into_table", "merge_months", "land_text_files", "project_fields"]
     if not (args.job and args.data_dir and args.output) or args.job not in known:
         parser.error("give a known job, an input and an output folder (see --list and --help)")
-    if args.strict and not args.from_text:
-        parser.error("--strict needs --from-text")
+    if (args.strict or args.single_file) and not args.from_text:
+        parser.error("--strict and --single-file need --from-text")
+    if (args.job == "project_fields") != bool(args.fields):
+        parser.error("project_fields and --fields go together")
     streaming = not args.from_text and args.job.startswith("stream_")
     if streaming and not (args.checkpoint and (args.quarantine or args.job in STREAMS)):
         parser.error("a stream needs --checkpoint, and stream_landing_ingest also --quarantine")
     spark = SparkSession.builder.appName(f"tallyframe-{args.job}").getOrCreate()
     if args.from_text:
-        run_text_job(spark, args.job, args.data_dir, args.output, strict=args.strict, replace=args.replace)
+        run_text_job(spark, args.job, args.data_dir, args.output, strict=args.strict, replace=args.replace, single_file=args.single_file)
         return 0
     if args.job == "merge_into_table":
         merged_table.merge_into_table(spark, args.output, read_table(spark, args.data_dir, "sales_landing"))
         return 0
+    if args.job == "project_fields":
+        fields = (re.fullmatch(r"(\w+)=(\d+):(\w+)", part.strip()) for part in args.fields.split(","))
+        columns = {field[1]: (int(field[2]), field[3]) for field in fields}
+        typed = project_fields(read_lines(spark, args.data_dir), columns).select(*columns)
+        typed.write.mode("overwrite" if args.replace else "errorifexists").parquet(args.output)
+        return 0
     if args.job == "land_text_files":
         landing_table.land_text_files(spark, args.data_dir, args.output, replace=args.replace)
         return 0

@@ -61,11 +61,12 @@ def _require_good_lines(job: str, lines: DataFrame) -> None:
         raise ValueError(f"{found['reason']} in {found['file_name']}: {found['line']}")
 
 
-def run_text_job(spark: SparkSession, job: str, source: str, output: str, *, strict: bool = False, replace: bool = False) -> None:
+def run_text_job(spark: SparkSession, job: str, source: str, output: str, *, strict: bool = False, replace: bool = False, single_file: bool = False) -> None:
     """Run ``job`` over the text at ``source`` and write its report to the folder ``output``.
 
     Fails if ``output`` exists, unless ``replace`` is set. With ``strict``, which the duration and column jobs offer, a
-    bad line fails the job before anything is written; otherwise bad lines are left out.
+    bad line fails the job before anything is written; otherwise bad lines are left out. With ``single_file`` the report
+    is one sorted file.
     """
     lines = read_lines(spark, source).withColumn("line_no", F.lit(None).cast("long"))
     if strict:
@@ -73,4 +74,4 @@ def run_text_job(spark: SparkSession, job: str, source: str, output: str, *, str
     report = REPORTS[job](lines)
     place = [c for c in report.columns if c != "line"]
     key = F.substring_index("line", "\t", 1)
-    write_report(report.orderBy(key, *place, "line"), output, replace=replace, sort=False)
+    write_report(report.orderBy(key, *place, "line"), output, replace=replace, sort=False, single_file=single_file)

@@ -1,4 +1,4 @@
-"""Tab-separated text reports and table writers.
+"""Tab-separated text reports.
 
 A report is a DataFrame with one ``line`` column. Writing fails when the
 folder exists, unless ``replace`` is set, so a finished report is never
@@ -16,11 +16,17 @@ from tallyframe.functions.render import java_double_string, java_float_string
 from tallyframe.operators.ranks import number_rows
 
 
-def write_report(lines: DataFrame, path: str, replace: bool = False, sort: bool = True) -> None:
-    """Write the ``line`` column of ``lines`` as a text folder at ``path``."""
+def write_report(lines: DataFrame, path: str, replace: bool = False, sort: bool = True, single_file: bool = False) -> None:
+    """Write the ``line`` column of ``lines`` as a text folder at ``path``.
+
+    With ``single_file`` the folder holds one part file. One task then writes the sorted slices one after another, so
+    this suits reports, not large tables.
+    """
     out = lines.select("line")
     if sort:
         out = out.orderBy("line")
+    if single_file:
+        out = out.coalesce(1)
     out.write.mode("overwrite" if replace else "errorifexists").text(path)
 
 
@@ -46,11 +52,3 @@ def double_text(value: Column) -> Column:
 
 def tab_line(key: Column, value: Column) -> Column:
     return F.concat(key, F.lit("\t"), value)
-
-
-def write_table(df: DataFrame, path: str, replace: bool = False, partition_by: list[str] | None = None) -> None:
-    """Write a result as a Parquet table."""
-    writer = df.write.mode("overwrite" if replace else "errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)

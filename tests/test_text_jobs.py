@@ -76,3 +76,18 @@ def test_merge_from_the_command_line(spark, sf001, tmp_path):
     assert main(["merge_into_table", sf001, table]) == 0
     merged = merge_landing_into_sales_job(spark, sf001)
     assert read_merged_table(spark, table).count() == merged.count()
+
+
+def test_one_sorted_report_file(spark, tmp_path):
+    (tmp_path / "in.txt").write_text("\n".join(f"w{i * 7919 % 5000}" for i in range(5000)))
+    assert main(["word_frequencies", str(tmp_path / "in.txt"), str(tmp_path / "out"), "--from-text", "--single-file"]) == 0
+    part, = (tmp_path / "out").glob("part-*")
+    assert part.read_text().splitlines() == sorted(f"w{i}\t1" for i in range(5000))
+
+
+def test_fields_of_text_lines_as_typed_columns(spark, tmp_path):
+    (tmp_path / "calls.csv").write_text("\n".join(CALLS))
+    assert main(["project_fields", str(tmp_path / "calls.csv"), str(tmp_path / "out"), "--fields", "month=3:string,duration=5:int"]) == 0
+    found = spark.read.parquet(str(tmp_path / "out"))
+    assert found.dtypes == [("month", "string"), ("duration", "int")]
+    assert sorted(map(tuple, found.collect()), key=str) == [("'may'", -3), ("'may'", 12), ("jun", 7), ("month", None)]
