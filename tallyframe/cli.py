@@ -13,6 +13,8 @@ Text files, merges and streams:
     python -m tallyframe.cli column_min_max_double /exports/matrix /out/report --from-text --strict
     python -m tallyframe.cli project_fields /exports/calls.csv /out/calls --fields month=3:string,duration=5:int
     python -m tallyframe.cli land_text_files /exports/sales /data/warehouse/sales_landing.parquet
+    python -m tallyframe.cli load_incident_files /downloads/incidents /tables/incidents
+    python -m tallyframe.cli write_sales_file /data/warehouse /exports/sales.csv
     python -m tallyframe.cli merge_into_table /data/warehouse /tables/sales
     python -m tallyframe.cli merge_months /data/warehouse /tables/sales
     python -m tallyframe.cli stream_revenue_by_country /landing /out/revenue --checkpoint /checkpoints/revenue
@@ -44,16 +46,18 @@ from tallyframe.plans import (
     numeric,
     price_reports,
     sales_changes,
+    sales_file,
     word_index,
     words,
 )
 from tallyframe.plans.text_jobs import REPORTS, run_text_job
+from tallyframe.sources.incident_files import load_incident_files
 from tallyframe.sources.tables import read_table
 from tallyframe.sources.text_files import read_lines
 from tallyframe.streaming import jobs as streams
 
 PLAN_MODULES = [
-    landed_sales, landing_table, merged_table, current_sales, sales_changes, conformed_sales, demand_forecast, price_reports, campaign, campaign_models,
+    landed_sales, landing_table, merged_table, current_sales, sales_changes, sales_file, conformed_sales, demand_forecast, price_reports, campaign, campaign_models,
     numeric, incidents, incident_topics, words, word_index,
 ]
 
@@ -99,7 +103,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.list:
         print("\n".join(sorted(available)))
         return 0
-    known = REPORTS if args.from_text else [*available, *STREAMS, "stream_landing_ingest", "merge_into_table", "merge_months", "land_text_files", "project_fields"]
+    known = REPORTS if args.from_text else [*available, *STREAMS, "stream_landing_ingest", "merge_into_table", "merge_months", "land_text_files", "load_incident_files", "write_sales_file", "project_fields"]
     if not (args.job and args.data_dir and args.output) or args.job not in known:
         parser.error("give a known job, an input and an output folder (see --list and --help)")
     if (args.strict or args.single_file) and not args.from_text:
@@ -125,6 +129,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "land_text_files":
         landing_table.land_text_files(spark, args.data_dir, args.output, replace=args.replace)
         return 0
+    if args.job == "load_incident_files":
+        load_incident_files(spark, args.data_dir, args.output, replace=args.replace)
+        return 0
+    if args.job == "write_sales_file":
+        sales = current_sales.current_sales(current_sales.retail_sales(spark, args.data_dir), sales_file.FILE_COLUMNS)
+        sales_file.write_sales_file(sales, args.output, replace=args.replace)
+        return 0
     if args.job == "merge_months":
         merged_table.merge_stored_months(spark, args.data_dir, args.output)
         return 0

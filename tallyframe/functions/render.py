@@ -13,9 +13,11 @@ from __future__ import annotations
 import functools
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,6 +53,20 @@ def java_float_text(value: float | None, kind: type[np.floating] = np.float32) -
     return f"{sign}{digits[0]}.{frac}E{exp}"
 
 
+def plain_double_text(value: float | None) -> str | None:
+    """The fewest digits that read back as ``value``, without an exponent: ``489``, ``0.34754797``."""
+    if value is None:
+        return None
+    if math.isfinite(value):
+        return np.format_float_positional(value, unique=True, trim="-")
+    return "NaN" if math.isnan(value) else "Infinity" if value > 0 else "-Infinity"
+
+
+def _render_plain(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for values in batches:
+        yield pa.array([plain_double_text(v) for v in values.to_pylist()], pa.string())
+
+
 def _render_series(values: pd.Series) -> pd.Series:
     return pd.Series([java_float_text(None if pd.isna(v) else float(v)) for v in values], dtype=object)
 
@@ -59,6 +75,16 @@ def _render_doubles(values: pd.Series) -> pd.Series:
     return pd.Series([java_float_text(None if pd.isna(v) else float(v), np.float64) for v in values], dtype=object)
 
 
+@functools.cache
+def _plain_udf():
+    return F.arrow_udf(_render_plain, "string")
+
+
+def plain_double_string(value: Column) -> Column:
+    """Vectorised :func:`plain_double_text`; NULL stays NULL."""
+    return _plain_udf()(value)
+
+
 @functools.cache
 def _render_udf(render=_render_series):
     return F.pandas_udf(render, "string")

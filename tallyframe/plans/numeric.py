@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.parsing import nan_to_null
+from tallyframe.session import scratch_path
 from tallyframe.sinks.reports import text, write_report
 from tallyframe.sources.numeric import bad_numeric_lines, good_rows, numeric_cells
 from tallyframe.sources.tables import read_table
@@ -143,6 +144,32 @@ def approx_numeric_column_quantiles(lines: DataFrame, accuracy: int = 10_000) ->
     )
 
 
+def column_ranges(lines: DataFrame) -> DataFrame:
+    """``column_index, low, high``: the range of each column's finite values (NULL where it has none)."""
+    v = _finite(F.col("value"))
+    return numeric_cells(lines).groupBy("column_index").agg(F.min(v).alias("low"), F.max(v).alias("high"))
+
+
+def scaled_numeric_rows(lines: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``file_name, line_no, scaled``: the fields of each good line, moved from their column's range to 0 to 1.
+
+    A column of one value becomes 0. NaN and infinities stay as they are. ``ranges`` may come from other files (see
+    :func:`column_ranges`): values beyond it then fall outside 0 to 1, and a column that it does not know, or knows no
+    finite value of, is NULL. Its rows are as many as the widest line has fields, so all of them go with the plan.
+    """
+    known = ranges.agg(F.array_sort(F.collect_list(F.struct("column_index", "low", "high")))).scalar()
+
+    def scale(x, i):
+        low, high = F.get("ranges", i)["low"], F.get("ranges", i)["high"]
+        size = high - low
+        # The width of a column from -1e308 to 1e308 is no finite double, but half of it is.
+        inside = F.when(size == float("inf"), (x / 2 - low / 2) / (high / 2 - low / 2)).otherwise(F.try_divide(x - low, size))
+        return F.when(F.isnan(x) | (F.abs(x) == float("inf")), x).when(low == high, F.when(x == low, 0.0).otherwise(x - low)).otherwise(inside)
+
+    rows = good_rows(lines).select("file_name", "line_no", "values", known.alias("ranges"))
+    return rows.select("file_name", "line_no", F.transform("values", scale).alias("scaled"))
+
+
 def validate_numeric_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Bad lines with their reason; ``strict=True`` fails the job on any bad line."""
     bad = bad_numeric_lines(lines)
@@ -183,6 +210,13 @@ def validate_numeric_lines_job(spark, data_dir):
     return validate_numeric_lines(numeric_lines(spark, data_dir))
 
 
+def scaled_numeric_rows_job(spark, data_dir):
+    """Save the ranges of the stored lines, then scale the lines by the saved ranges."""
+    lines, path = numeric_lines(spark, data_dir), scratch_path(spark, "column_ranges")
+    column_ranges(lines).write.parquet(path)
+    return scaled_numeric_rows(lines, spark.read.parquet(path))
+
+
 def numeric_column_summary_job(spark, data_dir):
     return numeric_column_summary(numeric_lines(spark, data_dir))
 
