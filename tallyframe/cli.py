@@ -34,6 +34,7 @@ from pyspark.sql import SparkSession
 from tallyframe.functions.parsing import project_fields
 from tallyframe.plans import (
     campaign,
+    campaign_effects,
     campaign_models,
     conformed_sales,
     current_sales,
@@ -44,6 +45,7 @@ from tallyframe.plans import (
     landing_table,
     merged_table,
     numeric,
+    price_confidence,
     price_reports,
     sales_changes,
     sales_file,
@@ -57,7 +59,7 @@ from tallyframe.sources.text_files import read_lines
 from tallyframe.streaming import jobs as streams
 
 PLAN_MODULES = [
-    landed_sales, landing_table, merged_table, current_sales, sales_changes, sales_file, conformed_sales, demand_forecast, price_reports, campaign, campaign_models,
+    landed_sales, landing_table, merged_table, current_sales, sales_changes, sales_file, conformed_sales, demand_forecast, price_reports, price_confidence, campaign, campaign_effects, campaign_models,
     numeric, incidents, incident_topics, words, word_index,
 ]
 
