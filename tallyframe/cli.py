@@ -49,6 +49,7 @@ from tallyframe.plans import (
     price_reports,
     sales_changes,
     sales_file,
+    similar_incidents,
     word_index,
     words,
 )
@@ -60,7 +61,7 @@ from tallyframe.streaming import jobs as streams
 
 PLAN_MODULES = [
     landed_sales, landing_table, merged_table, current_sales, sales_changes, sales_file, conformed_sales, demand_forecast, price_reports, price_confidence, campaign, campaign_effects, campaign_models,
-    numeric, incidents, incident_topics, words, word_index,
+    numeric, incidents, incident_topics, similar_incidents, words, word_index,
 ]
 
 
