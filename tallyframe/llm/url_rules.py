@@ -54,13 +54,32 @@ def canonical_url(url: Column) -> Column:
     return F.when(F.contains(url, F.lit("://")), F.concat(F.lit("//"), host_of(url), tail))
 
 
+def absolute_url(target: Column, page: Column) -> Column:
+    """The full url that ``target`` means on the page at url ``page``, or NULL if it names no other page.
+
+    Steps up (``../``) stay in the path as they are.
+    """
+    site = F.regexp_extract(page, r"(?s)\A(.*?://[^/?#]*)", 1)
+    path = F.regexp_extract(page, r"(?s)\A.*?://[^/?#]*([^?#]*)", 1)
+    folder = F.concat(site, F.regexp_replace(path, r"[^/]*\z", ""))
+    below = F.regexp_replace(target, r"\A(?:\./)+", "")
+    return (
+        F.when(target.rlike(r"(?i)\A[a-z][a-z0-9+.-]*://"), target)
+        .when((site == "") | (target == "") | target.rlike(r"(?i)\A(?:#|[a-z][a-z0-9+.-]*:)"), F.lit(None))
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(site, path, target))
+        .otherwise(F.concat(folder, F.when(path == "", "/").otherwise(""), below))
+    )
+
+
 def declared_links(pages: DataFrame) -> DataFrame:
-    """Links (a, b) that the pages declare: canonical-link elements and immediate refresh redirects to full urls."""
+    """Links (a, b) that the pages declare by canonical-link elements and immediate refresh redirects, as full urls."""
     tag = r"(?is)<{0}\b(?=[^>]*\b{1})[^>]*\b{2}"
     canonical = F.regexp_extract("html", tag.format("link", r"rel\s*=\s*[\"']?canonical\b", r"href\s*=\s*[\"']?([^\"'\s>]+)"), 1)
-    refresh = F.regexp_extract("html", tag.format("meta", r"http-equiv\s*=\s*[\"']?refresh\b", r"content\s*=\s*[\"']?\s*\d+\s*;\s*url\s*=\s*([^\"'\s>]+)"), 1)
-    found = pages.select(F.col("url").alias("a"), F.explode(F.array(canonical, refresh)).alias("b"))
-    return found.where("a is not null and contains(b, '://')")
+    refresh = F.regexp_extract("html", tag.format("meta", r"http-equiv\s*=\s*[\"']?refresh\b", r"content\s*=\s*[\"']?\s*\d+\s*;\s*url\s*=\s*[\"']?([^\"'\s>]+)"), 1)
+    found = pages.select(F.col("url").alias("a"), F.explode(F.array(canonical, refresh)).alias("target")).where("a is not null and target <> ''")
+    return found.select("a", absolute_url(F.replace("target", F.lit("&amp;"), F.lit("&")), F.col("a")).alias("b")).where("b is not null")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], links: DataFrame | None = None) -> DataFrame:
@@ -75,8 +94,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule], links: DataFrame | None = No
     rules = [Rule(r.verdict, r.host.lower(), r.path) for r in rules]
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     judged = pages.select(*kept, host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    judged = judged.withColumn("_own", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn("_node", canonical_url(F.col("url")))
-    own = judged.where("_node is not null and _own is not null").groupBy("_node").agg(
+    # Rows without an alias get keys of their own, which match nothing, so they don't all meet in one task.
+    plain = [c for c, kind in judged.dtypes if not kind.startswith(("map", "variant"))]
+    node = F.coalesce(canonical_url(F.col("url")), F.concat(F.lit("? "), F.xxhash64(*plain)))
+    judged = judged.withColumn("_own", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn("_node", node)
+    own = judged.where("startswith(_node, '//') and _own is not null").groupBy("_node").agg(
         F.bool_or(F.col("_own.verdict") == "allow").alias("allowed"), F.bool_or(F.col("_own.verdict") == "block").alias("blocked"))
     if links is not None:
         named = links.select(canonical_url(F.col("a")).alias("a"), canonical_url(F.col("b")).alias("b")).where("a is not null and b is not null")
