@@ -50,9 +50,9 @@ def priciest_market_confidence(loaded: DataFrame, resamples: int = RESAMPLES, bl
     """``product, country, avg_price, confidence`` for every pair with a line that has both revenue and quantity.
 
     ``confidence`` is the share of resamples in which the country has the highest average price (ties: the smallest
-    country). The same lines always give the same result.
+    country). The same lines always give the same result. Lines without a product or a country are left out.
     """
-    counted = loaded.where("revenue is not null and quantity is not null").select("product", "country", "revenue", "quantity")
+    counted = loaded.select("product", "country", "revenue", "quantity").dropna()
     ranked = rank_within(counted, ["product"], ["country", "revenue", "quantity"])
     # Whole cents and whole quantities add up exactly, so equal prices stay equal.
     lines = ranked.select(

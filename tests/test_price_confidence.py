@@ -35,7 +35,7 @@ def test_all_resamples_of_few_lines(spark):
         "": [("", 3, 2)],
     }
     rows = [(p, c, Decimal(r), float(q)) for p, lines in products.items() for c, r, q in lines]
-    df = spark.createDataFrame([*rows, ("two", "Z", None, 1.0), ("two", "Z", Decimal(1), None)], SCHEMA)
+    df = spark.createDataFrame([*rows, ("two", "Z", None, 1.0), ("two", "Z", Decimal(1), None), (None, "A", Decimal(1), 1.0), ("two", None, Decimal(99), 1.0)], SCHEMA)
     for size in (2, 1 << 14):
         found = confidences(df, resamples=4000, block_lines=size)
         assert set(found) == {(p, c) for p, lines in products.items() for c, _, _ in lines}
