@@ -1,15 +1,17 @@
 """Word jobs against plain-Python answers on built incident rows."""
 
 import math
+import random
 import re
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import regex
 
 from tallyframe.functions.words import normalize_word_value
 from tallyframe.plans.words import (
+    _set_parts,
     near_duplicate_reports,
     normalized_word_frequencies,
     tfidf_keywords_per_report,
@@ -120,6 +122,23 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == expected and (4, 5) in got
 
 
+def test_reports_of_common_words_are_hardly_compared(spark):
+    """Every word stands in half of the reports, yet few pairs are compared, and the similar ones are among them."""
+    draw = random.Random(3)
+    sets = [draw.sample(range(80), 40) for _ in range(600)]
+    sets += [[*s[1:], 90 + i % 5] for i, s in enumerate(sets[:50])]
+    texts = [(i, " ".join(f"w{w}" for w in s)) for i, s in enumerate(sets)]
+    unique = spark.createDataFrame([(i, t.split()) for i, t in texts], "set_id long, words array<string>")
+    sharing = defaultdict(set)
+    for r in _set_parts(unique, 0.9).collect():
+        sharing[r.level, r.part].add(r.set_id)
+    compared = {pair for ids in sharing.values() for pair in combinations(sorted(ids), 2)}
+    similar = {(a, b) for a, b in combinations(range(len(sets)), 2) if len({*sets[a]} & {*sets[b]}) >= 0.9 * len({*sets[a]} | {*sets[b]})}
+    assert similar <= compared and len(similar) >= 50 and len(compared) < 0.01 * len(sets) ** 2 / 2
+    found = near_duplicate_reports(spark.createDataFrame(texts, "report_id long, summary string")).collect()
+    assert {(r.report_id_a, r.report_id_b) for r in found} == similar and len(found) == len(similar)
+
+
 def test_normalised_word_jobs_on_stored_reports(spark, sf001):
     from tallyframe.plans.words import incident_reports
 
