@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tallyframe.functions.words import normalize_word_value
-from tallyframe.plans.similar_incidents import similar_incidents
+from tallyframe.plans.similar_incidents import similar_incidents, word_weights
 from tallyframe.plans.words import incident_reports
 
 SCHEMA = "report_id long, summary string"
@@ -59,3 +59,11 @@ def test_copies_common_words_and_lonely_reports(spark):
     found = check(spark.createDataFrame(rows, SCHEMA), 0.9)
     assert [i for i, _ in found[7]] == [0, 1, 2, 3, 4] and 60 in found and 62 not in found
     assert similar_incidents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_weights_take_one_row_per_report_and_only_shared_words(spark):
+    rows = [(1, "fire on the left wing"), (2, "Fire, fire on the runway"), (3, "the fog"), (4, None)]
+    found = {r.report_id: r for r in word_weights(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert set(found) == {1, 2} and {len(r.words) for r in found.values()} == {2}
+    fire, on, runway = 2 * math.log(3 / 2), math.log(3 / 2), math.log(3)
+    assert list(found[2].weights) == pytest.approx([x / math.hypot(fire, on, runway) for x in (fire, on)])
