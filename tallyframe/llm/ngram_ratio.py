@@ -52,7 +52,6 @@ def log_ratio(trusted: np.ndarray, raw: np.ndarray) -> np.ndarray:
     return np.log((trusted + smooth * base) / (trusted.sum() + smooth)) - np.log(base)
 
 
-def trusted_ids(labels: DataFrame, most: int) -> DataFrame:
-    """Ids of labelled rows of good quality that are not toxic: at most ``most``, those with the least hash."""
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Ids of all labelled rows of good quality that are not toxic."""
+    return labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()

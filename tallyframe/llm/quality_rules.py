@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.ngram_ratio import buckets
 from tallyframe.llm.text_batches import WHITE, RangeHash, mix, per_row, slices, word_bounds
+from tallyframe.operators.order_stats import order_statistics
 
 WINDOW = 8
 #: Words of a stretch that is judged by itself, so that a few bad words count in a long text.
@@ -104,13 +105,14 @@ def measure(docs: DataFrame, ratio: np.ndarray, text: str = "text") -> DataFrame
 def thresholds(clean: DataFrame, lost: float = 0.01) -> tuple[float, float]:
     """The ``llr`` and the ``least_llr`` below which at most ``lost`` of these measured clean texts lie, each.
 
-    The texts must not be among those that the ratio calls trusted, as texts fit their own counts too well. All of them
-    are sent to the driver, as two numbers each. Without any, the thresholds let everything pass.
+    The texts must not be among those that the ratio calls trusted, as texts fit their own counts too well. Without any,
+    the thresholds let everything pass.
     """
-    found = clean.select("llr", "least_llr").toPandas()
-    if not len(found):
-        return -np.inf, -np.inf
-    return tuple(float(np.quantile(found[c], lost, method="lower")) for c in found)
+    names = ("llr", "least_llr")
+    values = clean.select(F.inline(F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in names))))
+    rank = {"threshold": (lost, lambda n: F.floor(F.lit(lost) * (n - 1)) + 1)}
+    found = dict(order_statistics(values, ["name"], "value", rank).select("name", "threshold").collect())
+    return tuple(found.get(c, -np.inf) for c in names)
 
 
 def judge(measured: DataFrame, threshold: float, least_threshold: float = -np.inf, *, least_words: int = 20, most_repeated: int = 30) -> DataFrame:

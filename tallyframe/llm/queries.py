@@ -28,6 +28,7 @@ from tallyframe.llm.quality_rules import judge, measure, thresholds
 from tallyframe.llm.repeats import remove_repeats
 from tallyframe.llm.sharding import group_key, shard_by_size
 from tallyframe.llm.simhash import near_duplicates
+from tallyframe.llm.staging import stored
 from tallyframe.llm.url_rules import Rule, declared_links, judge_urls
 from tallyframe.sources.tables import read_table
 
@@ -39,9 +40,6 @@ URL_RULES = [
     Rule("block", "com", "/de/"),
 ]
 
-#: Trusted documents that log ratios are learned from, at most.
-MOST_TRUSTED = 20_000
-
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 40 shards of near-equal bytes; equal texts lie next to each other."""
@@ -117,7 +115,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _trusted_ratio(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log ratios of trusted over raw n-grams: the documents with the ids in ``trusted`` against all documents."""
-    return log_ratio(count_buckets(docs.join(F.broadcast(trusted), "doc_id", "left_semi")), count_buckets(docs))
+    return log_ratio(count_buckets(docs.join(trusted, "doc_id", "left_semi")), count_buckets(docs))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,18 +124,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     A quarter of the trusted documents is left out of the ratio and sets its thresholds.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    trusted = trusted_ids(read_table(spark, data_dir, "labels"), MOST_TRUSTED)
+    trusted = trusted_ids(read_table(spark, data_dir, "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     ratio = _trusted_ratio(docs, trusted.where(~held_out))
-    clean = docs.join(F.broadcast(trusted.where(held_out)), "doc_id", "left_semi")
-    judged = judge(measure(docs, ratio), *thresholds(measure(clean, ratio)))
+    measured = stored(measure(docs, ratio), "measured")
+    judged = judge(measured, *thresholds(measured.join(trusted.where(held_out), "doc_id", "left_semi")))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "llr")
 
 
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """85% of the documents, drawn by how much they read like trusted text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    trusted = trusted_ids(read_table(spark, data_dir, "labels"), MOST_TRUSTED)
+    trusted = trusted_ids(read_table(spark, data_dir, "labels"))
     return resample(docs, _trusted_ratio(docs, trusted), 0.85)
 
 

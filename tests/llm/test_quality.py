@@ -5,8 +5,8 @@ from collections import Counter
 import numpy as np
 
 from tallyframe.llm.importance import resample
-from tallyframe.llm.ngram_ratio import count_buckets, log_ratio
-from tallyframe.llm.quality_rules import judge, measure
+from tallyframe.llm.ngram_ratio import count_buckets, log_ratio, trusted_ids
+from tallyframe.llm.quality_rules import judge, measure, thresholds
 from tallyframe.llm.queries import document_quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -63,3 +63,12 @@ def test_few_bad_words_count_and_clean_texts_stay_on_a_small_table(spark, tmp_pa
     kept = {r.doc_id for r in document_quality(spark, str(tmp_path)).where("kept").collect()}
     assert not any(i in kept for i in range(0, 600, 10))
     assert sum(i in kept for i in range(600) if i % 10) >= 0.95 * 540
+
+
+def test_all_trusted_documents_count(spark):
+    labels = spark.range(25_000).selectExpr("id doc_id", "1 quality", "if(id % 100 = 0, 1, null) toxic")
+    assert trusted_ids(labels.union(labels)).count() == 24_750
+    scores = [((i * 7919) % 25_000 / 100, -float(i % 977)) for i in range(25_000)]
+    found = thresholds(spark.createDataFrame(scores, "llr double, least_llr double"))
+    assert found == tuple(np.quantile(np.array(scores), 0.01, axis=0, method="lower"))
+    assert thresholds(spark.createDataFrame([], "llr double, least_llr double")) == (-np.inf, -np.inf)
