@@ -134,3 +134,11 @@ def test_quality_profile_of_odd_tables(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert found == {("record_id", 2, 0, 0, 2), ("product", 2, 2, 0, 0), ("revenue", 2, 0, 2, 1), ("loaded_at", 2, 0, 0, 2)}
+
+
+def test_quality_profile_counts_each_column_by_itself(spark):
+    sales = spark.createDataFrame([("a", 0.0, 1), ("a", -0.0, 2), (None, float("nan"), 3)], "name string, amount double, id long")
+    found = current_sales.sales_quality_profile(sales)
+    assert {tuple(r) for r in found.collect()} == {("name", 3, 1, 0, 1), ("amount", 3, 0, 1, 2), ("id", 3, 0, 0, 3)}
+    # No row is multiplied into one per column, so no task holds the values of all columns.
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
