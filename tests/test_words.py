@@ -10,6 +10,7 @@ from itertools import combinations
 import regex
 
 from tallyframe.functions.words import normalize_word_value
+from tallyframe.plans import words
 from tallyframe.plans.words import (
     _set_parts,
     near_duplicate_reports,
@@ -20,6 +21,7 @@ from tallyframe.plans.words import (
     word_document_frequency,
     word_frequencies,
 )
+from tallyframe.session import store
 
 TOKEN = re.compile("[^ \t\n\r\f]+")
 
@@ -139,6 +141,20 @@ def test_reports_of_common_words_are_hardly_compared(spark):
     assert {(r.report_id_a, r.report_id_b) for r in found} == similar and len(found) == len(similar)
 
 
+def test_only_texts_that_may_be_similar_are_brought_together(spark, monkeypatch):
+    """Reports that share parts of their word sets by chance are told apart without their words."""
+    draw, stored = random.Random(4), {}
+    texts = [" ".join(f"w{w}" for w in draw.sample(range(30), 12)) for _ in range(800)]
+    texts += [f"{' '.join(f'x{i}y{j}' for j in range(20))}{end}" for i in range(5) for end in ("", " more", " more")]
+    monkeypatch.setattr(words, "store", lambda df, name: stored.setdefault(name, store(df, name)))
+    found = near_duplicate_reports(spark.createDataFrame(list(enumerate(texts)), "report_id long, summary string")).collect()
+    sets = [{*t.split()} for t in texts]
+    similar = {(a, b) for a, b in combinations(range(len(sets)), 2) if len(sets[a] & sets[b]) >= 0.9 * len(sets[a] | sets[b])}
+    assert {(r.report_id_a, r.report_id_b) for r in found} == similar and len(found) == len(similar) >= 15
+    assert stored["shared_parts"].select("set_id").distinct().count() >= 80
+    assert 10 <= stored["compared_sets"].count() <= 40
+
+
 def test_normalised_word_jobs_on_stored_reports(spark, sf001):
     from tallyframe.plans.words import incident_reports
 
