@@ -7,17 +7,20 @@ buckets, so both models have a fixed size however large the corpus is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.text_batches import LOWER, RangeHash, frugal, mix, slices, word_bounds
 
 BUCKET_BITS = 16
 
+#: Size of the bitmap that keeps most other texts out of a join by id: 8 MB.
+ID_BITS = 26
+
 
 def buckets(data: np.ndarray, start: np.ndarray, end: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(bucket, row) of every word and every pair of neighbouring words of a row; ASCII case does not matter."""
@@ -55,3 +58,25 @@ def log_ratio(trusted: np.ndarray, raw: np.ndarray) -> np.ndarray:
 def trusted_ids(labels: DataFrame) -> DataFrame:
     """Ids of all labelled rows of good quality that are not toxic."""
     return labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
+
+
+def may_be_among(ids: DataFrame, row_id: str = "doc_id") -> Callable[[Column], Column]:
+    """A test that all of these ids pass and few others, from a bitmap over their hashes, of the same size for any number.
+
+    Before a join with the ids, it leaves out most rows that the join would move for nothing.
+    """
+    slot = lambda value: F.pmod(F.xxhash64(value.cast("string")), F.lit(1 << ID_BITS))
+    piece = 1 << 15  # as many bits as Spark puts into one bitmap
+    slots = ids.select(slot(F.col(row_id)).alias("slot"))
+    pieces = slots.groupBy(F.floor(F.col("slot") / piece).alias("piece")).agg(F.bitmap_construct_agg(F.col("slot") % piece).alias("bits"))
+    bits = np.zeros(((1 << ID_BITS) // piece, piece // 8), np.uint8)
+    for row in pieces.toLocalIterator():
+        bits[row.piece] = np.frombuffer(row.bits, np.uint8)
+    bits = bits.ravel()
+
+    @F.arrow_udf("boolean")
+    def found(slots: pa.Array) -> pa.Array:
+        at = slots.to_numpy(zero_copy_only=False)
+        return pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return lambda value: found(slot(value))

@@ -22,7 +22,7 @@ from tallyframe.llm.conversation_repair import COSTS, CUT_OFF, repair
 from tallyframe.llm.decontamination import find_leaks
 from tallyframe.llm.importance import resample
 from tallyframe.llm.language_id import identify, train
-from tallyframe.llm.ngram_ratio import count_buckets, log_ratio, trusted_ids
+from tallyframe.llm.ngram_ratio import count_buckets, log_ratio, may_be_among, trusted_ids
 from tallyframe.llm.packing import pack
 from tallyframe.llm.quality_rules import judge, measure, thresholds
 from tallyframe.llm.repeats import remove_repeats
@@ -115,7 +115,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _trusted_ratio(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log ratios of trusted over raw n-grams: the documents with the ids in ``trusted`` against all documents."""
-    return log_ratio(count_buckets(docs.join(trusted, "doc_id", "left_semi")), count_buckets(docs))
+    likely = docs.where(may_be_among(trusted)(F.col("doc_id")))
+    return log_ratio(count_buckets(likely.join(trusted, "doc_id", "left_semi")), count_buckets(docs))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

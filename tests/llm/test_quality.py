@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 
 from tallyframe.llm.importance import resample
-from tallyframe.llm.ngram_ratio import count_buckets, log_ratio, trusted_ids
+from tallyframe.llm.ngram_ratio import count_buckets, log_ratio, may_be_among, trusted_ids
 from tallyframe.llm.quality_rules import judge, measure, thresholds
 from tallyframe.llm.queries import document_quality
 
@@ -72,3 +72,11 @@ def test_all_trusted_documents_count(spark):
     found = thresholds(spark.createDataFrame(scores, "llr double, least_llr double"))
     assert found == tuple(np.quantile(np.array(scores), 0.01, axis=0, method="lower"))
     assert thresholds(spark.createDataFrame([], "llr double, least_llr double")) == (-np.inf, -np.inf)
+
+
+def test_other_documents_are_left_out_before_the_join(spark):
+    docs = spark.range(-5_000, 45_000).selectExpr("id * 7919 doc_id")
+    ids = docs.where("doc_id % 5 = 0").selectExpr("cast(doc_id as int) doc_id")
+    likely = docs.where(may_be_among(ids)(docs.doc_id))
+    assert likely.join(ids, "doc_id", "left_semi").count() == 10_000 and likely.count() <= 10_100
+    assert docs.where(may_be_among(ids.limit(0))(docs.doc_id)).count() == 0
