@@ -74,6 +74,17 @@ def test_journal(spark, tmp_path):
     assert sorted(map(tuple, merge_by_month(spark, path, landing(spark, *DELIVERIES)).collect())) == JOURNAL
 
 
+def test_a_run_writes_only_the_sales_it_changes(spark, tmp_path):
+    path = tmp_path / "t"
+    create_merged_table(sales(spark, *(f"C{i}" for i in range(50))), str(path))
+    before = set(path.rglob("*.parquet"))
+    merge_into_table(spark, str(path), landing(spark, ("a", 1, line("C7"), 2), ("a", 2, line("new"), 2)))
+    after = set(path.rglob("*.parquet"))
+    assert before <= after
+    written = [str(f) for f in after - before if not {"landed", "journal"} & set(f.relative_to(path).parts)]
+    assert sorted(r.retailer_country for r in spark.read.parquet(*written).collect()) == ["C7", "new"]
+
+
 @pytest.mark.parametrize("stop", ["landed", "changes", "sales"])
 def test_a_stopped_run_is_run_again(spark, tmp_path, monkeypatch, stop):
     current, path, raw = sales(spark, "DE", "IT"), str(tmp_path / "t"), landing(spark, *DELIVERIES[:5])
