@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from tallyframe.plans.incident_topics import incident_topics
+from tallyframe.plans.incident_topics import TopicModel, describe_reports, incident_topics, report_terms
 
 THEMES = [
     "engine fire smoke turbine failure shutdown".split(),
@@ -30,3 +30,24 @@ def test_planted_themes(spark, tmp_path):
 
 def test_no_reports(spark):
     assert incident_topics(spark.createDataFrame([(1, None)], "report_id long, summary string")).collect() == []
+
+
+def test_saved_model_describes_reports(spark, tmp_path):
+    rows = [(i, " ".join(THEMES[i % 3] + ["aircraft"])) for i in range(60)]
+    reports = spark.createDataFrame(rows, "report_id long, summary string")
+    found = incident_topics(reports, topics=3, model_path=str(tmp_path / "model"))
+    again = describe_reports(report_terms(reports), TopicModel.load(spark, str(tmp_path / "model")))
+    assert sorted(again.collect()) == sorted(found.collect()) != []
+
+
+def test_a_step_returns_only_the_words_that_it_read(spark):
+    rng = random.Random(4)
+    known = ["".join(rng.choices("abcdefghij", k=8)) for _ in range(20_000)]
+    reports = spark.createDataFrame([(i, " ".join(rng.sample(known, 170))) for i in range(300)], "report_id long, summary string")
+    settings, limit = spark.sparkContext._jsc.sc().conf(), "spark.driver.maxResultSize"
+    before = settings.get(limit, "1g")
+    settings.set(limit, "1m")  # 12 topics x all words that recur are 1.4 MB
+    try:
+        assert incident_topics(reports).select("report_id").distinct().count() == 300
+    finally:
+        settings.set(limit, before)
