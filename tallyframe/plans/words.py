tfidf_keywords_per_report: shuffle only rows of rare words

Symptom: The keyword query shuffled about fifteen times as much as it read.
Evidence: On 0.01 GB of reports (60,600 rows) it wrote and read 144 MB of shuffle data. Every row of a report and word moved four times: to be counted, to add up the report's length, to be joined with the word's number of reports, and to be ranked.
Fix: The words of a report are counted in its own row. The numbers of common words, of which there are at most 10,000 at any data size, are broadcast, so only rows of rarer words are shuffled for the join, and at most five rows of a report and partition for the ranking.
Effect: at 1 GB of input CPU 407 -> 344 s, shuffle 1.57 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 405 -> 253 MB; at 6 GB of input CPU 1666 -> 1074 s, shuffle 9.77 -> 1.68 GB, spill 1.77 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 45 -> 39 s, peak JVM execution memory of a task 1317 -> 705 MB; with hot keys, at 1 GB of input CPU 417 -> 355 s, shuffle 1.57 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 405 -> 253 MB.

@@ -21,6 +21,9 @@ from tallyframe.session import freeze, store
 from tallyframe.sinks.reports import numbered_report, text, write_report
 from tallyframe.sources.tables import read_table
 
+#: A word is common if one in this many rows is its own; so there are at most this many common words.
+COMMON_WORDS = 10_000
+
 
 def incident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "incident_reports")
@@ -78,9 +81,20 @@ def normalized_word_frequencies(reports: DataFrame) -> DataFrame:
 
 
 def report_words(reports: DataFrame, *keep: str) -> DataFrame:
-    """``report_id, *keep, word, occurrences`` of normalised words per distinct report."""
-    words = unique_reports(reports, *keep).select("report_id", *keep, F.explode(normalized_words(F.col("summary"))).alias("word"))
-    return words.groupBy("report_id", *keep, "word").agg(F.count(F.lit(1)).alias("occurrences"))
+    """``report_id, *keep, word, occurrences, report_length`` of normalised words per distinct report.
+
+    ``report_length`` is the number of words in the report, repeats included. The words of a report are sorted and
+    counted in its row: the last places of equal words are as far apart as there are words between them. So only texts are
+    shuffled, to drop copies, and rows of one report stay together.
+    """
+    words = unique_reports(reports, *keep).select("report_id", *keep, F.sort_array(normalized_words(F.col("summary"))).alias("words"))
+    is_last = lambda place: ~F.get("words", place - 1).eqNullSafe(F.get("words", place))
+    places = F.when(F.size("words") > 0, F.sequence(F.lit(1), F.size("words")))
+    ends = words.withColumn("ends", F.filter(places, is_last))
+    count = lambda end, i: F.struct(
+        F.get("words", end - 1).alias("word"), (end - F.coalesce(F.get("ends", i - 1), F.lit(0))).cast("long").alias("occurrences")
+    )
+    return ends.select("report_id", *keep, F.inline(F.transform("ends", count)), F.size("words").alias("report_length"))
 
 
 def word_document_frequency(reports: DataFrame) -> DataFrame:
@@ -112,15 +126,25 @@ def word_bigrams(reports: DataFrame) -> DataFrame:
     return rows.groupBy("first", "second").agg(F.count(F.lit(1)).alias("pair_count"))
 
 
+def with_document_frequency(words: DataFrame) -> DataFrame:
+    """``words`` (one row per report and word) with ``df``, the number of reports that hold the word.
+
+    Most rows are of common words, of which there are at most :data:`COMMON_WORDS` however many reports there are. So
+    their numbers are broadcast, and only rows of rarer words are shuffled to be joined.
+    """
+    df = words.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    is_common = F.col("df") * COMMON_WORDS >= words.select(F.count(F.lit(1))).scalar()
+    common = F.broadcast(df.where(is_common))
+    rare = words.join(common, "word", "left_anti").join(df.where(~is_common), "word")
+    return words.join(common, "word").unionByName(rare)
+
+
 def tfidf_keywords_per_report(reports: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` words with the highest TF-IDF score in each report."""
     words = freeze(report_words(reports))
-    per_report = Window.partitionBy("report_id")
-    words = words.withColumn("m", F.sum("occurrences").over(per_report))
-    df = words.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n = words.select(F.count_distinct("report_id")).scalar()
-    scored = words.join(df, "word").withColumn(
-        "score", (F.col("occurrences") / F.col("m")) * F.ln(n.cast("double") / F.col("df"))
+    scored = with_document_frequency(words).withColumn(
+        "score", (F.col("occurrences") / F.col("report_length")) * F.ln(n.cast("double") / F.col("df"))
     )
     w = Window.partitionBy("report_id").orderBy(F.col("score").desc(), F.col("word").asc())
     return (

@@ -15,6 +15,7 @@ from tallyframe.plans.words import (
     _set_parts,
     near_duplicate_reports,
     normalized_word_frequencies,
+    report_words,
     tfidf_keywords_per_report,
     top_words_by_operator,
     word_bigrams,
@@ -111,6 +112,22 @@ def test_tfidf(spark):
     assert got == expected
 
 
+def test_words_of_a_report_are_counted_without_another_shuffle(spark):
+    """With copies, a missing text, one without words and a missing id."""
+    texts = [(1, "The the engine"), (1, "The the engine"), (2, None), (3, " -- \t"), (None, "Engine")]
+    found = report_words(spark.createDataFrame(texts, "report_id long, summary string"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, "engine", 1, 3), (1, "the", 2, 3), (None, "engine", 1, 1)]
+
+
+def test_only_rows_of_rare_words_are_shuffled_to_find_their_number(spark, monkeypatch):
+    monkeypatch.setattr(words, "COMMON_WORDS", 4)
+    rows = [(i, w) for i in range(20) for w in ("the", "engine", f"w{i // 2}")]
+    found = words.with_document_frequency(spark.createDataFrame(rows, "report_id long, word string"))
+    assert sorted(map(tuple, found.select("report_id", "word", "df").collect())) == sorted((i, w, 2 if w[0] == "w" else 20) for i, w in rows)
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates_match_all_pairs(spark):
     df = reports(spark)
     sets = {rid: {norm(t) for t in TOKEN.findall(s) if norm(t)} for rid, (_, s) in unique_docs().items() if s}
