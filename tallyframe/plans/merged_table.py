@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime
 import functools
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -90,7 +90,11 @@ def merge_journal(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def _delivered(raw: DataFrame) -> DataFrame:
-    """The last delivery of every landed line in each ``month``, parsed. Lines that can't be loaded are not ``loaded``."""
+    """The last delivery of every landed line in each ``month``, parsed. Lines that can't be loaded are not ``loaded``.
+
+    All deliveries of a line are in one partition, so that they can be compared without another shuffle.
+    """
+    raw = raw.repartition("file_name", "line_no")
     lines = classify_lines(latest_per_key(raw, ["month", "file_name", "line_no"], ["arrived_at", "line"]))
     lines = landing_candidates(lines.withColumn("loaded", ~F.col("is_header") & F.col("country").isNotNull()), "loaded", "month")
     return lines.withColumn("quarter_key", F.when(F.col("loaded"), _quarter_key()))
@@ -104,20 +108,25 @@ def _store_by(rows: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def _new_lines(lines: DataFrame, landed: DataFrame | None) -> DataFrame:
-    """The lines that a delivery changes, and for each that leaves a quarter a row there that is not loaded.
+    """The lines that the delivery of each ``month`` changes, and for each that leaves a quarter a row there that is not loaded.
 
     A line that was already delivered at that time or later changes nothing. Lines that can't be loaded are noted too,
-    without a quarter, because they replace earlier ones.
+    without a quarter, because they replace earlier ones. Later months have later deliveries, so a line is compared with
+    the one of the month before it, or with what is in ``landed`` if that came later.
     """
-    if landed is None:
-        return lines
     of_line = ["file_name", "line_no"]
-    known = landed.join(lines.select("file_name").distinct(), "file_name", "left_semi").groupBy(*of_line)
-    known = known.agg(F.max(F.struct("version_at", "loaded", "quarter_key")).alias("known"))
-    newer = lines.join(known, of_line, "left").where(F.col("known").isNull() | (F.col("version_at") > F.col("known.version_at")))
-    moved = newer.where(F.col("known.loaded") & ~F.col("known.quarter_key").eqNullSafe(F.col("quarter_key")))
-    left = {"loaded": F.lit(False), "quarter_key": F.col("known.quarter_key")}
-    return newer.drop("known").unionByName(moved.withColumns(left).drop("known"))
+    state = F.struct("version_at", "loaded", "quarter_key")
+    lines = lines.withColumn("known", F.lag(state).over(Window.partitionBy(*of_line).orderBy("month")))
+    if landed is not None:
+        stored = landed.join(lines.select("file_name").distinct(), "file_name", "left_semi").groupBy(*of_line).agg(F.max(state).alias("stored"))
+        is_later = F.col("known.version_at") > F.col("stored.version_at")
+        known = F.when(F.col("stored").isNull() | is_later, F.col("known")).otherwise(F.col("stored"))
+        lines = lines.join(stored, of_line, "left").withColumn("known", known).drop("stored")
+    newer = lines.where(F.col("known").isNull() | (F.col("version_at") > F.col("known.version_at")))
+    has_left = F.col("known.loaded") & ~F.col("known.quarter_key").eqNullSafe(F.col("quarter_key"))
+    here, left = F.struct("loaded", "quarter_key"), F.struct(F.lit(False).alias("loaded"), "known.quarter_key")
+    places = F.when(has_left, F.array(here, left)).otherwise(F.array(here))
+    return newer.select(*(c for c in lines.columns if c not in ("loaded", "quarter_key", "known")), F.inline(places))
 
 
 def _named_sales(base: DataFrame, *lines: DataFrame | None) -> DataFrame:
@@ -147,11 +156,8 @@ def _changes(base: DataFrame, landed: DataFrame, run: int) -> DataFrame:
 
 
 def _merge(spark: SparkSession, table_path: str, last: Row, lines: DataFrame, arrived: int, base: DataFrame, month: datetime.date | None = None) -> Row:
-    """Merge delivered lines into the stored table as the run after ``last``; ``base`` has at least the sales they name."""
+    """Merge new lines into the stored table as the run after ``last``; ``base`` has at least the sales they name."""
     run, landed_path = last.run + 1, f"{table_path}/landed"
-    # The folder of a run that was stopped is written again, so only earlier runs count as known.
-    landed = read_if_present(spark, landed_path, LANDED_SCHEMA)
-    lines = _new_lines(lines, landed and landed.where(F.col("run") < run))
     lines.drop("month").sortWithinPartitions("quarter_key").write.mode("overwrite").parquet(f"{landed_path}/run={run}")
 
     landed = spark.read.schema(LANDED_SCHEMA).parquet(landed_path)
@@ -172,12 +178,15 @@ def _merge(spark: SparkSession, table_path: str, last: Row, lines: DataFrame, ar
 def _merge_months(spark: SparkSession, table_path: str, raw: DataFrame, months: list[tuple[datetime.date | None, int]]) -> None:
     """Merge the landed lines of each ``month`` of ``raw`` as a run of its own; ``months`` has their distinct arrivals.
 
-    What all runs need is worked out once: the parsed lines, and the sales that they or earlier lines name.
+    What all runs need is worked out once: the parsed lines that change something, and the sales that they or earlier
+    lines name.
     """
-    lines = _store_by(_delivered(raw), "month", "delivered_lines")
+    last = _last_run(spark, table_path)
     landed = read_if_present(spark, f"{table_path}/landed", LANDED_SCHEMA)
+    # The folder of a run that was stopped is written again, so only finished runs count as known.
+    landed = landed and landed.where(F.col("run") <= last.run)
+    lines = _store_by(_new_lines(_delivered(raw), landed), "month", "new_lines")
     base = _store_by(_named_sales(_base(spark, table_path), lines, landed), "quarter_key", "named_sales")
-    last = _last_run(spark, table_path)
     for month, arrived in months:
         last = _merge(spark, table_path, last, lines.where(F.col("month").eqNullSafe(F.lit(month))), arrived, base, month)
 

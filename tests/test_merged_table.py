@@ -74,6 +74,16 @@ def test_journal(spark, tmp_path):
     assert sorted(map(tuple, merge_by_month(spark, path, landing(spark, *DELIVERIES)).collect())) == JOURNAL
 
 
+def test_lines_of_all_months_are_compared_at_once(spark, tmp_path, monkeypatch):
+    """Also with lines that earlier merges stored: the months from June on take those away or deliver them again."""
+    path, compared, compare = str(tmp_path / "t"), [], merged_table._new_lines
+    monkeypatch.setattr(merged_table, "_new_lines", lambda *found: compared.append(found) or compare(*found))
+    create_merged_table(sales(spark, "DE", "IT"), path)
+    merge_by_month(spark, path, landing(spark, *DELIVERIES[:5]))
+    assert sorted(map(tuple, merge_by_month(spark, path, landing(spark, *DELIVERIES)).collect())) == JOURNAL
+    assert len(compared) == 2
+
+
 def test_a_run_writes_only_the_sales_it_changes(spark, tmp_path):
     path = tmp_path / "t"
     create_merged_table(sales(spark, *(f"C{i}" for i in range(50))), str(path))
